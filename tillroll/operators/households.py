@@ -14,7 +14,8 @@ from tillroll.functions.dates import week_start
 from tillroll.operators.ranking import global_row_number
 from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension
 
-WEEK = week_start(F.col("transaction_date")).alias("week_start")
+def _week():
+    return week_start(F.col("transaction_date")).alias("week_start")
 
 
 def latest_date(df: DataFrame, column: str = "transaction_date"):
@@ -24,7 +25,7 @@ def latest_date(df: DataFrame, column: str = "transaction_date"):
 
 def household_weekly(enriched: DataFrame) -> DataFrame:
     """Spend, trips, items and items per trip per household and Monday-start week."""
-    return (enriched.groupBy("household_id", WEEK)
+    return (enriched.groupBy("household_id", _week())
             .agg(sum_or_zero("sales_amount").alias("spend"),
                  F.count_distinct("basket_id").alias("trips"),
                  F.sum("quantity").alias("items"))
@@ -33,7 +34,7 @@ def household_weekly(enriched: DataFrame) -> DataFrame:
 
 def category_mix(enriched: DataFrame) -> DataFrame:
     """Spend and lines per household, week and category, with the category's share of the week."""
-    agg = (enriched.groupBy("household_id", WEEK, "category")
+    agg = (enriched.groupBy("household_id", _week(), "category")
            .agg(sum_or_zero("sales_amount").alias("spend"), F.count(F.lit(1)).alias("lines")))
     total = F.sum("spend").over(Window.partitionBy("household_id", "week_start"))
     return agg.withColumn("share", ratio(F.col("spend"), total))
@@ -143,7 +144,7 @@ def household_rfm(summary: DataFrame, as_of) -> DataFrame:
 
 def _household_weeks(baskets: DataFrame) -> DataFrame:
     """One row per household and active week, with its baskets and its first week."""
-    hw = baskets.groupBy("household_id", WEEK).agg(F.count(F.lit(1)).alias("baskets"))
+    hw = baskets.groupBy("household_id", _week()).agg(F.count(F.lit(1)).alias("baskets"))
     return hw.withColumn("first_week",
                          F.min("week_start").over(Window.partitionBy("household_id")))
 

@@ -15,7 +15,8 @@ from tillroll.functions.dates import week_start
 from tillroll.functions.text import strip_unicode
 from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension
 
-WEEK = week_start(F.col("transaction_date")).alias("week_start")
+def _week():
+    return week_start(F.col("transaction_date")).alias("week_start")
 
 
 def store_daily_sales(enriched: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def store_daily_sales(enriched: DataFrame) -> DataFrame:
 
 def department_weekly_sales(enriched: DataFrame) -> DataFrame:
     """Weekly sales, units, lines, shoppers and share of the week's sales per department."""
-    agg = (enriched.groupBy("department", WEEK)
+    agg = (enriched.groupBy("department", _week())
            .agg(sum_or_zero("sales_amount").alias("sales"), F.sum("quantity").alias("units"),
                 F.count(F.lit(1)).alias("lines"),
                 F.count_distinct("household_id").alias("households")))
@@ -119,7 +120,7 @@ def promo_lift(enriched: DataFrame, threshold: float = 0.0) -> DataFrame:
 def promo_share_by_department(enriched: DataFrame) -> DataFrame:
     """Per department and week: share of lines and sales carrying a promotion (discount > 0)."""
     promoted = F.coalesce(F.col("discount") > 0, F.lit(False))
-    agg = (enriched.groupBy("department", WEEK)
+    agg = (enriched.groupBy("department", _week())
            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(promoted).alias("promoted_lines"),
                 sum_or_zero("sales_amount").alias("sales"),
                 sum_or_zero(F.when(promoted, F.col("sales_amount"))).alias("promoted_sales"),
@@ -132,7 +133,7 @@ def promo_share_by_department(enriched: DataFrame) -> DataFrame:
 
 def product_weekly_velocity(enriched: DataFrame) -> DataFrame:
     """Weekly units and sales per product, ranked by units within department and week."""
-    agg = (enriched.groupBy("product_id", WEEK)
+    agg = (enriched.groupBy("product_id", _week())
            .agg(F.any_value("department").alias("department"),
                 F.sum("quantity").alias("units"), sum_or_zero("sales_amount").alias("sales"),
                 F.count_distinct("store_id").alias("stores")))
@@ -145,7 +146,7 @@ def returns_by_store(unfloored: DataFrame) -> DataFrame:
     """Weekly returned units and refunds per store, from lines before negatives are floored."""
     returns = unfloored.where(F.col("quantity") < 0)
     neg_sales = F.when(F.col("sales_amount") < 0, F.col("sales_amount"))
-    return (returns.groupBy("store_id", WEEK)
+    return (returns.groupBy("store_id", _week())
             .agg(F.count(F.lit(1)).alias("return_lines"),
                  (-F.sum("quantity")).alias("units_returned"),
                  (F.lit(0.0) - sum_or_zero(neg_sales)).alias("refund"),
