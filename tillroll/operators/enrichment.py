@@ -29,12 +29,13 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame,
         dim = dim.withColumnRenamed(c, f"{c}_product")
     df = join_dimension(transactions, dim, "product_id", "left", max_broadcast_rows)
     d = F.col("transaction_date")
-    return df.withColumns({
-        "line_total": F.col("quantity") * F.col("unit_price"),
-        "day_of_week": F.date_format(d, "EEEE"),
-        "is_weekend": F.weekday(d) >= 5,
-        "basket_id": basket_key(),
-    })
+    attributes = [c for c in dim.columns if c != "product_id"]
+    return df.select(
+        *transactions.columns, *attributes,
+        (F.col("quantity") * F.col("unit_price")).alias("line_total"),
+        F.date_format(d, "EEEE").alias("day_of_week"),
+        (F.weekday(d) >= 5).alias("is_weekend"),
+        basket_key().alias("basket_id"))
 
 
 def unmatched_product_lines(enriched: DataFrame) -> DataFrame:
