@@ -280,7 +280,7 @@ class FileLoadLedger:
             files = files.join(done.select("file_name"), "file_name", "left_anti")
         load_id = uuid.uuid4().hex
         new_lines = (landing.join(files.select("file_name"), "file_name", "left_semi")
-                     .dropDuplicates(["file_name", "line_no"]))
+                     .select(*landing.columns).dropDuplicates(["file_name", "line_no"]))
         new_lines.withColumn("_load", F.lit(load_id)).write.mode("append") \
             .partitionBy("_load").parquet(self.wh.path(self.target))
         if stop_before_record:
@@ -296,10 +296,12 @@ class FileLoadLedger:
         spark = self.wh.spark
         done = self.loaded_files()
         lines = spark.read.parquet(self.wh.path(self.target))
+        columns = [c for c in lines.columns if c != "_load"]
         if done is None:
-            return lines.limit(0).drop("_load")
+            return lines.where(F.lit(False)).select(*columns)
+        # One id per completed run: a small, bounded table.
         ids = done.select(F.col("load_id").alias("_load")).distinct()
-        return lines.join(F.broadcast(ids), "_load", "left_semi").drop("_load")
+        return lines.join(F.broadcast(ids), "_load", "left_semi").select(*columns)
 
 
 # (spark, data_dir) forms -------------------------------------------------------
