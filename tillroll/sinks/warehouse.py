@@ -141,16 +141,23 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def write_version(self, name: str, df: DataFrame, verify: bool = True) -> int:
-        """Write ``df`` as the table's next version; earlier versions made by this
-        object are then removed.  Returns the written (and, with ``verify``,
-        re-counted) row count."""
+    def latest_version(self, name: str) -> int | None:
+        """Number of the table's current version folder, None when it has none."""
+        current = self._current_path(name)
+        m = _VERSION.match(current.rsplit("/", 1)[-1]) if current else None
+        return int(m.group(1)) if m else None
+
+    def write_version(self, name: str, df: DataFrame, verify: bool = True,
+                      version: int | None = None) -> int:
+        """Write ``df`` as the table's next version (or as ``version``); earlier
+        versions made by this object are then removed.  Returns the written (and,
+        with ``verify``, re-counted) row count."""
         previous = self._current_path(name)
-        if previous and _VERSION.match(previous.rsplit("/", 1)[-1]):
-            nxt = int(_VERSION.match(previous.rsplit("/", 1)[-1]).group(1)) + 1
+        if version is not None:
+            nxt = version
         else:
-            versions = self._versions(name)
-            nxt = (versions[-1] + 1) if versions else 1
+            latest = self.latest_version(name)
+            nxt = (latest + 1) if latest is not None else 1
         target = f"{self.path(name)}/v={nxt:09d}"
         obs = Observation(f"version_{name}_{nxt}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
