@@ -19,7 +19,7 @@ NAMES = [
     "product_penetration", "product_pairs", "product_similarity", "store_overlap",
     "stage_counts", "rejected_lines", "unmatched_products", "spend_reconciliation",
     "duplicate_transaction_ids", "roster_conflicts", "catalog_conflicts", "orphan_households",
-    "late_lines", "price_deviation_lines", "approx_top_products",
+    "late_lines", "price_deviation_lines", "approx_top_products", "household_spend_forecast",
 ]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import (affinity, approx, checks, cleaning, households, sales)
+from tillroll.operators import (affinity, approx, checks, cleaning, households, models,
+                                sales)
 from tillroll.plans.tables import Tables
 from tillroll.sources import extract
 from tillroll.sources.contracts import (HOUSEHOLDS_CONTRACT, PRODUCTS_CONTRACT,
@@ -225,3 +226,16 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_line_sample(Tables(spark, data_dir).transactions_clean, 0.01, 42)
+
+
+# Models ----------------------------------------------------------------------
+
+def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.household_segments(Tables(spark, data_dir).household_summary, k=5)
+
+
+def household_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-week spend forecast per household from its weekly history."""
+    weekly = households.household_weekly(Tables(spark, data_dir).transactions_clean)
+    last_week = households.latest_date(weekly, "week_start")
+    return models.spend_forecast(weekly, last_week)

@@ -438,3 +438,21 @@ APPROX_TOP_PRODUCTS_SQL = f"""{_TC}
 SELECT product_id, count(*) AS lines_est FROM transactions_clean GROUP BY ALL
 ORDER BY lines_est DESC, product_id LIMIT 100
 """
+
+HOUSEHOLD_SPEND_FORECAST_SQL = f"""{_TC},
+w AS (SELECT household_id, {WEEK} AS week_start, coalesce(sum(sales_amount), 0.0) AS spend
+      FROM transactions_clean GROUP BY ALL),
+l AS (SELECT max(week_start) AS last_week FROM w),
+h AS (SELECT household_id, min(week_start) AS first_week, count(*) AS active_weeks,
+             sum(spend) AS total,
+             sum(spend * pow(0.7, date_diff('day', week_start, any_value(l.last_week)) // 7))
+               AS weighted
+      FROM w, l GROUP BY household_id)
+SELECT h.household_id, (l.last_week + INTERVAL 7 DAY)::DATE AS forecast_week,
+       (date_diff('day', h.first_week, l.last_week) // 7 + 1)::INTEGER AS weeks_observed,
+       h.active_weeks,
+       h.total / (date_diff('day', h.first_week, l.last_week) // 7 + 1) AS mean_weekly_spend,
+       h.weighted / ((1 - pow(0.7, date_diff('day', h.first_week, l.last_week) // 7 + 1)) / 0.3)
+         AS forecast_spend
+FROM h, l
+"""
