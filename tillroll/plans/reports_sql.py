@@ -445,9 +445,9 @@ w AS (SELECT household_id, {WEEK} AS week_start, coalesce(sum(sales_amount), 0.0
 l AS (SELECT max(week_start) AS last_week FROM w),
 h AS (SELECT household_id, min(week_start) AS first_week, count(*) AS active_weeks,
              sum(spend) AS total,
-             sum(spend * pow(0.7, date_diff('day', week_start, any_value(l.last_week)) // 7))
+             sum(spend * pow(0.7, date_diff('day', week_start, l.last_week) // 7))
                AS weighted
-      FROM w, l GROUP BY household_id)
+      FROM w, l GROUP BY household_id, l.last_week)
 SELECT h.household_id, (l.last_week + INTERVAL 7 DAY)::DATE AS forecast_week,
        (date_diff('day', h.first_week, l.last_week) // 7 + 1)::INTEGER AS weeks_observed,
        h.active_weeks,
