@@ -17,11 +17,31 @@ DATE_PATTERNS: tuple[str, ...] = (
 )
 
 
-def parse_date(col: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
-    """First strict match among ``patterns`` as a DateType value, else null."""
+def _try_all(col: Column, patterns: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.try_to_date(col, p) for p in patterns])
 
 
+def parse_date(col: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
+    """First strict match among ``patterns`` as a DateType value, else null.
+
+    For the standard patterns each value is first sent to the one pattern its
+    shape (length and separator) points at, so a row costs one parse instead
+    of six; values that shape-parse fails fall back to trying every pattern in
+    order, which keeps the result exactly "first matching pattern".
+    """
+    if patterns != DATE_PATTERNS:
+        return _try_all(col, patterns)
+    n = F.length(col)
+    fifth, third = F.substring(col, 5, 1), F.substring(col, 3, 1)
+    by_shape = (F.when((n == 10) & (fifth == "-"), F.try_to_date(col, "yyyy-MM-dd"))
+                 .when((n == 19) & (fifth == "-"), F.try_to_date(col, "yyyy-MM-dd HH:mm:ss"))
+                 .when((n == 10) & (third == "/"), F.try_to_date(col, "MM/dd/yyyy"))
+                 .when((n == 10) & (fifth == "/"), F.try_to_date(col, "yyyy/MM/dd"))
+                 .when(n == 8, F.try_to_date(col, "yyyyMMdd"))
+                 .when(col.contains(","), F.try_to_date(col, "MMM d, yyyy")))
+    return F.coalesce(by_shape, _try_all(col, patterns))
+
+
 def week_start(col: Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(col, "week")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import ratio, sum_or_zero
 from tillroll.functions.dates import week_start
 from tillroll.operators.ranking import global_row_number
-from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension
+from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension, shared_dir
 
 def _week():
     return week_start(F.col("transaction_date")).alias("week_start")
@@ -127,10 +127,13 @@ def household_rfm(summary: DataFrame, as_of) -> DataFrame:
     Ranks are exact global positions (ties by household_id), computed without
     an unpartitioned window.
     """
+    shared_dir(summary.sparkSession)
+    # One stored copy of the measures feeds the three rankings and the count.
     base = summary.select(
         "household_id",
         F.datediff(F.lit(as_of), F.col("last_visit")).alias("recency_days"),
-        F.col("total_trips").alias("frequency"), F.col("total_spend").alias("monetary"))
+        F.col("total_trips").alias("frequency"), F.col("total_spend").alias("monetary")
+    ).checkpoint()
     hid = F.col("household_id")
     ranked = global_row_number(base, [F.col("recency_days").asc(), hid], "_r")
     ranked = global_row_number(ranked, [F.col("frequency").desc(), hid], "_f")
