@@ -85,6 +85,33 @@ def table_stats(warehouse: Warehouse, names=REFRESH_TABLES) -> DataFrame:
         "table_name string, row_count bigint, columns array<string>")
 
 
+def refresh_from_csv(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
+                     policy: QualityPolicy = QualityPolicy(),
+                     names: tuple[str, str, str] = ("transactions", "products", "households")
+                     ) -> RunSummary:
+    """The daily refresh from headed CSV files ``<raw_dir>/<name>.csv``.
+
+    Source order is file order, recorded at the scan; it is dropped before
+    the tables are stored.
+    """
+    run_id, started = uuid.uuid4().hex, time.time()
+    contracts = {names[0]: TRANSACTIONS_CONTRACT, names[1]: PRODUCTS_CONTRACT,
+                 names[2]: HOUSEHOLDS_CONTRACT}
+    txn, products, roster = (extract.extract_dataset(spark, raw_dir, n, contracts, policy)
+                             for n in names)
+    order = (csv_source.ORDER_COLUMN,)
+    enriched = enrichment.enrich_transactions(
+        cleaning.clean_transactions(txn, order=order), cleaning.clean_products(products, order))
+    rows = {"transactions_clean": warehouse.replace("transactions_clean",
+                                                    enriched.drop(csv_source.ORDER_COLUMN))}
+    baskets = rollups.basket_summary(enriched, order=order)
+    rows["baskets"] = warehouse.replace("baskets", baskets)
+    summary = rollups.household_summary(warehouse.read("baskets"),
+                                        cleaning.clean_households(roster, order))
+    rows["household_summary"] = warehouse.replace("household_summary", summary)
+    return RunSummary(run_id, "SUCCESS", time.time() - started, rows)
+
+
 # Resumable refresh -----------------------------------------------------------
 
 RESUME_STAGES = ("typed_transactions", "typed_products", "typed_households",

@@ -31,9 +31,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+ORDER_COLUMN = "_ord"
+
+
+def read_csv_text(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read headed CSV with every column as text and null tokens nulled.
 
+    With ``with_order`` an ``_ord`` column records file order (file path, then
+    position in the file), taken at the scan before anything can reorder rows.
     A missing path raises FileNotFoundError, as a missing raw file should.
     """
     try:
@@ -43,7 +48,12 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"Raw file not found: {path}") from exc
         raise
-    return df.select(*[null_token(F.col(c)).alias(c) for c in df.columns])
+    cols = [null_token(F.col(c)).alias(c) for c in df.columns]
+    if with_order:
+        # Each file is one split when reading multi-line CSV, so the id grows in file order.
+        cols.append(F.struct(F.col("_metadata.file_path").alias("file"),
+                             F.monotonically_increasing_id().alias("row")).alias(ORDER_COLUMN))
+    return df.select(*cols)
 
 
 _INT = r"^[+-]?[0-9]+$"

@@ -142,3 +142,23 @@ def validated_extract(df: DataFrame, contract: DatasetContract,
             f"[{name}] Column '{contract.key}' has {dup:.2%} duplicates "
             f"(max {policy.max_duplicate_pct:.2%})")
     return typed(df, contract)
+
+
+def extract_dataset(spark, raw_dir: str, name: str, contracts: dict,
+                    policy: QualityPolicy = QualityPolicy()) -> DataFrame:
+    """Read ``<raw_dir>/<name>.csv`` as text and gate it against its contract.
+
+    The output keeps an ``_ord`` column with file order for first-copy rules.
+    A missing file raises FileNotFoundError; a dataset without a contract
+    raises SchemaValidationError.
+    """
+    import os
+
+    from tillroll.sources.csv import read_csv_text
+
+    path = os.path.join(raw_dir, f"{name}.csv")
+    df = read_csv_text(spark, path, with_order=True)
+    contract = contracts.get(name)
+    if contract is None:
+        raise SchemaValidationError(f"No schema defined for '{name}'")
+    return validated_extract(df, contract, policy)
