@@ -422,3 +422,14 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_source.write_csv(raw, path)
     text = (spark.read.options(**csv_source.CSV_OPTIONS).option("multiLine", "true").csv(path))
     return csv_source.infer_column_types(text)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold every arrival day into a fresh warehouse, one run per day; rows per table."""
+    from tillroll.plans.incremental import IncrementalRefresh
+
+    t = Tables(spark, data_dir)
+    wh = Warehouse(spark, new_work_path(spark, "incremental"))
+    rows = IncrementalRefresh(spark, wh, t.dim_products, t.clean_households).run(
+        t.raw_transactions)
+    return spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")
