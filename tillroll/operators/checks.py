@@ -27,8 +27,11 @@ def stage_counts(raw: DataFrame, enriched: DataFrame) -> DataFrame:
         F.count_if(reason.isNull() | (reason != "duplicate_id")).alias("deduplicated"),
         F.count_if(reason.isNull() | (reason == "bad_date")).alias("keys_present"),
         F.count_if(reason.isNull()).alias("dated"))
-    rollups = enriched.agg(F.count_distinct("basket_id").alias("baskets"),
-                           F.count_distinct("household_id").alias("households"))
+    # A basket belongs to one household, so distinct (household, basket) pairs
+    # give both counts with a single distinct aggregation.
+    rollups = (enriched.select("household_id", "basket_id").distinct()
+               .agg(F.count(F.lit(1)).alias("baskets"),
+                    F.count_distinct("household_id").alias("households")))
     both = lines.unionByName(rollups, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ("raw", "deduplicated", "keys_present", "dated",
                                       "baskets", "households")])

@@ -204,17 +204,25 @@ def lapsed_households(summary: DataFrame, as_of, lapse_days: int = 28) -> DataFr
                     "total_trips", "total_spend", "loyalty_tier"))
 
 
-def household_store_loyalty(enriched: DataFrame, baskets: DataFrame,
-                            summary: DataFrame) -> DataFrame:
-    """Stores used per household and the share of its trips at its favourite store."""
+def household_store_loyalty(enriched: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Stores used per household and the share of its trips at its favourite store.
+
+    The favourite store is the non-null store of the most baskets (ties to
+    the smallest id), so its trips are that largest basket count; both come
+    from one aggregation of per-store basket counts.  stores_visited counts
+    the stores on the household's lines.
+    """
+    per_store = baskets.groupBy("household_id", "store_id").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("store_id").isNotNull()
+    fav = (per_store.groupBy("household_id")
+           .agg(F.sum("n").alias("total_trips"),
+                F.min_by(F.col("store_id"), F.when(known, F.struct(-F.col("n"), F.col("store_id"))))
+                .alias("favorite_store"),
+                F.max(F.when(known, F.col("n"))).alias("_fav_trips")))
     stores = (enriched.where(F.col("store_id").isNotNull())
-              .groupBy("household_id").agg(F.count_distinct("store_id").alias("stores_visited")))
-    fav = summary.select("household_id", "favorite_store", "total_trips")
-    at_fav = (baskets.select("household_id", "store_id")
-              .join(fav, "household_id")
-              .groupBy("household_id")
-              .agg(F.count_if(F.col("store_id") == F.col("favorite_store")).alias("_fav_trips")))
-    out = fav.join(stores, "household_id", "left").join(at_fav, "household_id", "left")
+              .select("household_id", "store_id").distinct()
+              .groupBy("household_id").agg(F.count(F.lit(1)).alias("stores_visited")))
+    out = fav.join(stores, "household_id", "left")
     share = F.when(F.col("favorite_store").isNotNull(),
                    ratio(F.col("_fav_trips"), F.col("total_trips")))
     return out.select("household_id",

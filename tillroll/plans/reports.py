@@ -171,8 +171,7 @@ def lapsed_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_store_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return households.household_store_loyalty(t.transactions_clean, t.baskets,
-                                              t.household_summary)
+    return households.household_store_loyalty(t.transactions_clean, t.baskets)
 
 
 def household_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
