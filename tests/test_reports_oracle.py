@@ -34,3 +34,15 @@ def test_report_matches_oracle_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     sql = getattr(reports_sql, name.upper() + "_SQL")
     assert_same_rows(getattr(reports, name)(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("name", ["product_pairs", "product_similarity"])
+def test_pairs_unchanged_when_large_groups_are_split(spark, sf_small, name):
+    """With tiny chunks every household and receipt is split; the counts must not change."""
+    from tillroll.operators import affinity
+    from tillroll.plans import core
+    tc = core.transactions_clean(spark, sf_small)
+    df = (affinity.product_pairs(tc, 10, chunk_size=3) if name == "product_pairs"
+          else affinity.product_similarity(tc, chunk_size=3))
+    sql = getattr(reports_sql, name.upper() + "_SQL")
+    assert_same_rows(df, duck(sf_small), sql)
