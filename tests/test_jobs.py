@@ -92,20 +92,29 @@ def test_partitioned_fact_reload_replaces_only_its_months(spark, sf_small):
 
 
 def test_upsert_keeps_latest_line_per_key_and_is_idempotent(spark, sf_small):
+    from tillroll.functions.dates import utc_date
+    from tillroll.functions.text import null_missing_values, strip_unicode
     raw = Tables(spark, sf_small).raw_transactions
     wh = _wh(spark, "upsert")
     jobs.upsert_by_arrival_day(raw, wh, "t")
-    stored = wh.read("t")
+    cols = list(raw.columns)
+    stored = jobs.read_upserted(wh, "t", cols)
     assert stored.count() == stored.select("transaction_id").distinct().count()
-    before = stored.collect()
-    # Reapplying an early batch changes nothing.
-    early = raw.orderBy("received_at").limit(200)
-    from tillroll.functions.text import null_missing_values, strip_unicode
-    early = null_missing_values(early).withColumn("transaction_id",
-                                                  strip_unicode(F.col("transaction_id")))
-    wh.upsert("t", early, "transaction_id", TXN_ORDER)
-    assert sorted(map(tuple, wh.read("t").collect()), key=repr) == \
-        sorted(map(tuple, before), key=repr)
+    # The stored table equals "latest line in source order per trimmed id".
+    keyed = null_missing_values(raw).withColumn("transaction_id",
+                                                strip_unicode(F.col("transaction_id")))
+    from pyspark.sql import Window
+    w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in TXN_ORDER])
+    expected = (keyed.where("transaction_id is not null")
+                .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    _same(stored, expected)
+    before = sorted(map(tuple, stored.collect()), key=repr)
+    # Reapplying an early day's batch changes nothing.
+    first_day = keyed.select(F.min(utc_date(F.col("received_at")))).first()[0]
+    early = keyed.where(utc_date(F.col("received_at")) == F.lit(first_day))
+    wh.upsert_partitioned("t", early, "transaction_id", TXN_ORDER, "_home", first_day)
+    after = sorted(map(tuple, jobs.read_upserted(wh, "t", cols).collect()), key=repr)
+    assert after == before
 
 
 def test_file_load_is_exactly_once_across_a_stopped_run(spark, sf_small):

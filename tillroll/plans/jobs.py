@@ -252,7 +252,9 @@ def upsert_by_arrival_day(raw: DataFrame, warehouse: Warehouse, name: str = "tra
     arrival day per batch in time order; the latest line in source order wins.
 
     The landed lines are first laid out by arrival day, so each batch reads
-    only its own day.  Returns the final stored row count.
+    only its own day, and the stored table keeps each key in the partition of
+    its first arrival day, so a merge rewrites only the partitions it touches.
+    Returns the final stored row count.
     """
     keyed = null_missing_values(raw).withColumn("transaction_id",
                                                 strip_unicode(F.col("transaction_id")))
@@ -262,11 +264,15 @@ def upsert_by_arrival_day(raw: DataFrame, warehouse: Warehouse, name: str = "tra
     by_day = warehouse.spark.read.parquet(landing)
     days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
     columns = [c for c in keyed.columns if c != "_day"]
-    rows = 0
     for day in days:
         batch = by_day.where(F.col("_day") == F.lit(day)).select(*columns)
-        rows = warehouse.upsert(name, batch, "transaction_id", order)
-    return rows
+        warehouse.upsert_partitioned(name, batch, "transaction_id", order, "_home", day)
+    return read_upserted(warehouse, name, columns).count()
+
+
+def read_upserted(warehouse: Warehouse, name: str, columns: list[str]) -> DataFrame:
+    """The stored keyed table without its home-partition column."""
+    return warehouse.spark.read.parquet(warehouse.path(name)).select(*columns)
 
 
 # Incremental file load -------------------------------------------------------
@@ -386,7 +392,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     wh = Warehouse(spark, new_work_path(spark, "upsert"))
     upsert_by_arrival_day(t.raw_transactions, wh, "transactions")
-    return wh.read("transactions")
+    return read_upserted(wh, "transactions", list(t.raw_transactions.columns))
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

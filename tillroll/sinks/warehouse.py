@@ -192,6 +192,50 @@ class Warehouse:
                   .where(F.col("_rn") == 1).drop("_rn"))
         return self.write_version(name, merged, verify=False)
 
+    def upsert_partitioned(self, name: str, incoming: DataFrame, key: str,
+                           order: tuple[str, ...], home: str, home_value) -> int:
+        """Merge rows into a keyed table partitioned by each key's home partition.
+
+        A key lives in the partition ``home`` of the batch it first arrived in
+        and never moves, so a merge rewrites only the partitions that hold keys
+        it replaces, plus its own partition for new keys; the rest of the
+        table is untouched.  Per key the row latest in ``order`` wins, so
+        reapplying any batch changes nothing.  The merged partitions are
+        staged before they replace the stored ones.  Returns the rows written.
+        """
+        spark = self.spark
+        incoming = incoming.where(F.col(key).isNotNull())
+        w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
+        latest = (incoming.withColumn("_rn", F.row_number().over(w))
+                  .where(F.col("_rn") == 1).drop("_rn"))
+        path = self.path(name)
+        # Partition overwrites leave no _SUCCESS marker at the root; partition folders tell.
+        if not any("=" in d for d in _list_dirs(spark, path)):
+            out = latest.withColumn(home, F.lit(home_value))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(home).parquet(path))
+            return spark.read.parquet(path).count()
+        stored = spark.read.parquet(path)
+        homes = stored.select(key, home).join(latest.select(key), key, "left_semi")
+        touched = [r[0] for r in homes.select(home).distinct().collect()] + [home_value]
+        located = (latest.join(homes, key, "left")
+                   .withColumn(home, F.coalesce(F.col(home), F.lit(home_value))))
+        old = stored.where(F.col(home).isin(touched))
+        both = old.unionByName(located.select(*old.columns))
+        merged = (both.withColumn("_rn", F.row_number().over(w))
+                  .where(F.col("_rn") == 1).drop("_rn"))
+        stage = f"{self.root}/_staging/{name}-{abs(hash((name, str(home_value)))) % 10**9}"
+        obs = Observation(f"upsert_{name}_{home_value}")
+        # One file per rewritten partition keeps small files from piling up.
+        (merged.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(F.col(home))
+         .write.mode("overwrite").partitionBy(home).parquet(stage))
+        self._made.add(stage)
+        (spark.read.parquet(stage).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(home).parquet(path))
+        _delete(spark, stage)
+        self._made.discard(stage)
+        return obs.get["rows"]
+
     def remove_made(self) -> None:
         """Delete every folder this object wrote as a version or scratch output."""
         for p in list(self._made):
