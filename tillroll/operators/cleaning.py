@@ -10,7 +10,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
@@ -31,7 +31,8 @@ def keep_first(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
               .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def _floor(df: DataFrame, columns: dict[str, float | int]) -> DataFrame:
+def floor_columns(df: DataFrame, columns: dict[str, float | int]) -> DataFrame:
+    """Values below each column's lower bound become that bound; null stays null."""
     types = dict(df.dtypes)
     out = []
     for c in df.columns:
@@ -77,7 +78,7 @@ def clean_transactions(raw: DataFrame, floor_negatives: bool = True,
     """
     df = with_dates(with_keys(deduplicated_transactions(raw, order)))
     if floor_negatives:
-        df = _floor(df, {"quantity": 0, "sales_amount": 0.0})
+        df = floor_columns(df, {"quantity": 0, "sales_amount": 0.0})
     return strip_text_columns(df)
 
 
@@ -121,7 +122,7 @@ def clean_products(raw: DataFrame, order: tuple[str, ...] = CATALOG_ORDER) -> Da
     df = keep_first(df, "product_id", order).na.drop(subset=["product_id", "product_name"])
     labels = {c: F.upper(strip_unicode(F.col(c))) for c in ("department", "category", "brand")
               if c in df.columns}
-    df = _floor(df.withColumns(labels), {"unit_price": 0.0})
+    df = floor_columns(df.withColumns(labels), {"unit_price": 0.0})
     cols = ["product_id", "product_name", "department", "category", "subcategory", "brand",
             "unit_price"]
     return df.select(*[c for c in cols if c in df.columns])
@@ -135,6 +136,6 @@ def clean_households(raw: DataFrame, order: tuple[str, ...] = ROSTER_ORDER) -> D
     """
     df = null_missing_values(raw)
     df = keep_first(df, "household_id", order).na.drop(subset=["household_id"])
-    df = _floor(df.withColumn("loyalty_tier", F.upper(strip_unicode(F.col("loyalty_tier")))),
+    df = floor_columns(df.withColumn("loyalty_tier", F.upper(strip_unicode(F.col("loyalty_tier")))),
                 {"household_size": 1})
     return df.select("household_id", "loyalty_tier", "household_size", "zip_code")

@@ -304,7 +304,6 @@ class FileLoadLedger:
         A file is available once its earliest line has landed (received_at at
         or before ``available_until``, or always when None).
         """
-        spark = self.wh.spark
         files = landing.groupBy("file_name").agg(F.min("received_at").alias("first_received"))
         if available_until is not None:
             files = files.where(F.col("first_received") <= F.lit(available_until))

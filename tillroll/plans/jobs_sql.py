@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the whole-job queries store or return."""
 
 from tillroll.plans.core_sql import (BASKETS_SQL, HOUSEHOLD_SUMMARY_SQL, RAW_TRANSACTIONS_SQL,
-                                     TRANSACTIONS_CLEAN_CTES, TRANSACTIONS_CLEAN_SQL, WS)
+                                     TRANSACTIONS_CLEAN_SQL, WS)
 from tillroll.plans.core_sql import DIM_PRODUCTS_SQL, FACT_TRANSACTIONS_SQL
 from tillroll.plans.reports_sql import HOUSEHOLD_WEEKLY_SQL, PROMO_LIFT_SQL
 

@@ -6,7 +6,7 @@ the core statements; the tests run them in DuckDB and compare with Spark.
 
 from tillroll.plans.core_sql import (BASKETS_CTES, CLEAN_HOUSEHOLDS_CTES, CLEAN_TRANSACTIONS_CTES,
                                      DIM_PRODUCTS_CTES, HOUSEHOLD_SUMMARY_CTES, RAW_TRANSACTIONS_SQL,
-                                     TRANSACTIONS_CLEAN_CTES, TOKENS, WS, parsed_date_sql)
+                                     TRANSACTIONS_CLEAN_CTES, WS, parsed_date_sql)
 
 _TC = f"WITH {TRANSACTIONS_CLEAN_CTES}"
 _B = f"WITH {BASKETS_CTES}"
