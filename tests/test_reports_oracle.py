@@ -20,6 +20,7 @@ NAMES = [
     "stage_counts", "rejected_lines", "unmatched_products", "spend_reconciliation",
     "duplicate_transaction_ids", "roster_conflicts", "catalog_conflicts", "orphan_households",
     "late_lines", "price_deviation_lines", "approx_top_products", "household_spend_forecast",
+    "store_weekly_kpis", "department_basket_penetration",
 ]
 
 

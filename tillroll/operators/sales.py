@@ -172,3 +172,36 @@ def zip_code_spend(summary: DataFrame, households: DataFrame,
     return (joined.groupBy("zip5")
             .agg(F.count(F.lit(1)).alias("households"), F.sum("total_trips").alias("trips"),
                  sum_or_zero("total_spend").alias("spend")))
+
+
+def store_weekly_kpis(baskets: DataFrame) -> DataFrame:
+    """Per store and week: baskets, shoppers, spend per basket, items per basket and
+    the weekend share of baskets (baskets credited to their first store)."""
+    weekend = F.weekday(F.col("transaction_date")) >= 5
+    return (baskets.groupBy("store_id", _week())
+            .agg(F.count(F.lit(1)).alias("baskets"),
+                 F.count_distinct("household_id").alias("households"),
+                 sum_or_zero("total_spend").alias("spend"),
+                 F.sum("item_count").alias("items"),
+                 F.count_if(weekend).alias("_weekend"))
+            .select("store_id", "week_start", "baskets", "households", "spend",
+                    ratio(F.col("spend"), F.col("baskets")).alias("spend_per_basket"),
+                    ratio(F.col("items"), F.col("baskets")).alias("items_per_basket"),
+                    ratio(F.col("_weekend"), F.col("baskets")).alias("weekend_share")))
+
+
+def department_basket_penetration(enriched: DataFrame) -> DataFrame:
+    """Per week and department: the share of that week's baskets holding the department.
+
+    Distinct (week, department, basket) rows are counted per department and
+    divided by the week's basket count, a small per-week table.
+    """
+    lines = enriched.select(_week(), "department", "basket_id")
+    per_dept = (lines.where(F.col("department").isNotNull())
+                .select("week_start", "department", "basket_id").distinct()
+                .groupBy("week_start", "department").agg(F.count(F.lit(1)).alias("baskets")))
+    per_week = (lines.select("week_start", "basket_id").distinct()
+                .groupBy("week_start").agg(F.count(F.lit(1)).alias("week_baskets")))
+    return (per_dept.join(per_week, "week_start")
+            .select("week_start", "department", "baskets", "week_baskets",
+                    ratio(F.col("baskets"), F.col("week_baskets")).alias("penetration")))

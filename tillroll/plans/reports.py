@@ -238,3 +238,13 @@ def household_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = households.household_weekly(Tables(spark, data_dir).transactions_clean)
     last_week = households.latest_date(weekly, "week_start")
     return models.spend_forecast(weekly, last_week)
+
+
+def store_weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly basket counts, shoppers, spend and basket size per store."""
+    return sales.store_weekly_kpis(Tables(spark, data_dir).baskets)
+
+
+def department_basket_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's baskets that hold each department."""
+    return sales.department_basket_penetration(Tables(spark, data_dir).transactions_clean)

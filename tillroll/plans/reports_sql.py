@@ -456,3 +456,22 @@ SELECT h.household_id, (l.last_week + INTERVAL 7 DAY)::DATE AS forecast_week,
          AS forecast_spend
 FROM h, l
 """
+
+STORE_WEEKLY_KPIS_SQL = f"""{_B}
+SELECT store_id, {WEEK} AS week_start, count(*) AS baskets,
+       count(DISTINCT household_id) AS households, coalesce(sum(total_spend), 0.0) AS spend,
+       coalesce(sum(total_spend), 0.0) / count(*) AS spend_per_basket,
+       sum(item_count) / count(*) AS items_per_basket,
+       count(*) FILTER (WHERE isodow(transaction_date) >= 6) / count(*) AS weekend_share
+FROM baskets GROUP BY ALL
+"""
+
+DEPARTMENT_BASKET_PENETRATION_SQL = f"""{_TC},
+w AS (SELECT {WEEK} AS week_start, count(DISTINCT basket_id) AS week_baskets
+      FROM transactions_clean GROUP BY ALL)
+SELECT {WEEK} AS week_start, department, count(DISTINCT basket_id) AS baskets,
+       any_value(w.week_baskets) AS week_baskets,
+       count(DISTINCT basket_id) / any_value(w.week_baskets) AS penetration
+FROM transactions_clean JOIN w ON w.week_start = {WEEK}
+WHERE department IS NOT NULL GROUP BY 1, 2
+"""
