@@ -68,3 +68,14 @@ def test_typed_output_keeps_every_row_and_nulls_tokens(spark):
     last = out.where("household_size = 4").first()
     assert last["loyalty_tier"] is None and last["zip_code"] is None
     assert dict(out.dtypes)["household_size"] == "bigint"
+
+
+def test_quality_report_reports_missing_columns_as_failed_rows(spark):
+    df = _df(spark, 20).drop("zip_code")
+    rows = {(r["check"], r["column"]): r for r in
+            extract.quality_report(df, HOUSEHOLDS_CONTRACT).collect()}
+    assert rows[("required_columns", None)]["observed"] == 1.0
+    assert not rows[("required_columns", None)]["passed"]
+    assert rows[("null_ratio", "zip_code")]["observed"] is None
+    assert not rows[("null_ratio", "zip_code")]["passed"]
+    assert rows[("row_count", None)]["passed"] and rows[("cast", "household_size")]["passed"]
