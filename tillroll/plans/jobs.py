@@ -218,6 +218,7 @@ def load_fact_partitions(fact: DataFrame, warehouse: Warehouse,
 
 
 def read_fact_partitions(warehouse: Warehouse, name: str = "fact_transactions") -> DataFrame:
+    """The month-partitioned fact table read back with txn_month as a date."""
     df = (warehouse.spark.read.option("basePath", warehouse.path(name))
           .parquet(warehouse.path(name)))
     return df.withColumn("txn_month", F.col("txn_month").cast("date"))
@@ -368,6 +369,7 @@ def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the star-schema job into a fresh warehouse; stored rows per table."""
     t = Tables(spark, data_dir)
     wh = Warehouse(spark, new_work_path(spark, "star"))
     summary = refresh_star_schema(spark, t.raw_transactions, t.raw_products, t.raw_households, wh)
@@ -383,6 +385,7 @@ def partitioned_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines conformed to the warehouse input schema."""
     return conform(Tables(spark, data_dir).raw_transactions)
 
 

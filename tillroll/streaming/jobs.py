@@ -81,6 +81,7 @@ def dedup_lines(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
 
 def read_dedup_lines(spark: SparkSession, warehouse: Warehouse,
                      table: str = "dedup_lines") -> DataFrame:
+    """The deduplicated lines passed on by the stream, without batch folders."""
     return spark.read.parquet(warehouse.path(table)).select(*LINE_COLUMNS)
 
 
@@ -143,6 +144,7 @@ def hourly_arrivals(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
 
 
 def read_hourly_arrivals(warehouse: Warehouse) -> DataFrame:
+    """Lines, files and sales per hourly arrival window and store, from the stored partials."""
     return (warehouse.read("stream_hourly_files").groupBy("window_start", "store_id")
             .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"),
                  sum_or_zero("sales").alias("sales")))
@@ -185,6 +187,7 @@ def late_files(lines: DataFrame, warehouse: Warehouse, checkpoint: str):
 
 
 def read_late_files(warehouse: Warehouse, max_lag_days: int = 2) -> DataFrame:
+    """Landing files whose first arrival lags their latest purchase day by more than the limit."""
     df = warehouse.read("stream_file_arrivals")
     lag = F.datediff(utc_date(F.col("first_received_at")), F.col("max_transaction_date"))
     return (df.where(F.col("max_transaction_date").isNotNull())
@@ -254,36 +257,42 @@ def _setup(spark: SparkSession, data_dir: str, label: str):
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed lines and return each transaction id's first line."""
     lines, wh, ck = _setup(spark, data_dir, "stream-dedup")
     dedup_lines(lines, wh, ck)
     return read_dedup_lines(spark, wh)
 
 
 def stream_baskets_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream clean lines into basket totals, dropping late lines; the final basket table."""
     lines, wh, ck = _setup(spark, data_dir, "stream-baskets")
     baskets_with_cutoff(lines, wh, ck, delay_days=3)
     return wh.read("stream_baskets")
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed lines into hourly arrival windows per store; the final report."""
     lines, wh, ck = _setup(spark, data_dir, "stream-hourly")
     hourly_arrivals(lines, wh, ck)
     return read_hourly_arrivals(wh)
 
 
 def stream_household_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream clean lines into a keyed household spend table; the final table."""
     lines, wh, ck = _setup(spark, data_dir, "stream-household")
     household_running_spend(lines, wh, ck)
     return wh.read("stream_household_spend")
 
 
 def stream_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed lines per file and return the late-file alerts."""
     lines, wh, ck = _setup(spark, data_dir, "stream-late-files")
     late_files(lines, wh, ck)
     return read_late_files(wh, max_lag_days=2)
 
 
 def stream_store_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream clean lines into upserted store-day totals; the final table."""
     lines, wh, ck = _setup(spark, data_dir, "stream-store-day")
     store_day_totals(lines, wh, ck)
     return wh.read("stream_store_day_totals")
