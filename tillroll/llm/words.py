@@ -99,3 +99,15 @@ def sliding_least(values: np.ndarray, length: int) -> np.ndarray:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = length - width
     return np.minimum(least[:-rest], least[rest:]) if rest else least
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def first_equal(strings: list[bytes]) -> np.ndarray:
+    """For each string the number of the first equal one."""
+    first: dict[bytes, int] = {}
+    return np.fromiter((first.setdefault(string, n) for n, string in enumerate(strings)), np.int64, len(strings))
