@@ -27,34 +27,59 @@ SEQUENCE_TOKENS = 4096
 OPEN_WINDOWS = 32
 LARGEST_GAP = 32  # a window with more room is filled with the head of the piece that did not fit
 END_ID = 2
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 500_000  # kept by each Python worker
+_END_MARKS = b".,;:!?#*$%&|"
 _MERGED_TASKS = 64
 _COLUMNS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
 
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit integers, for tokenizers that drop white space.
+    """Token ids as little-endian 32-bit integers, for tokenizers that drop white space and case.
 
-    Such a tokenizer encodes every word by itself, so each distinct word is encoded once and kept.
+    Such a tokenizer encodes every word by itself, and the marks that end a word apart from its letters,
+    so each distinct part is encoded once and kept.
     """
 
     def __init__(self, tokenizer: bytes, end_id: int = END_ID):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.end = Tokenizer.from_buffer(tokenizer), array("I", [end_id]).tobytes()
-        self.known: dict[bytes, bytes] = {}
-        parts = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("ab", "c", "ab \n c")]
-        if parts[0] + parts[1] != parts[2]:
+        self.model = self.tokenizer.model
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+        whole = self.tokenizer.encode("Ab.,  \n c", add_special_tokens=False).ids
+        if array("I", whole).tobytes() + self.end != self.encode([b"Ab., c"])[0]:
             raise ValueError("this tokenizer does not encode words one by one")
 
+    def _learn(self, words: list[bytes]) -> None:
+        joined = b" ".join(words).lower()
+        lower = joined.split(b" ") if words else []
+        if any(token in joined for token in self.special):  # found in the text as it is
+            lower = [word if any(token in low for token in self.special) else low
+                     for word, low in zip(words, lower, strict=True)]
+        stems = [low.rstrip(_END_MARKS) for low in lower]
+        stems = [stem if stem[-1:].isalpha() else low for stem, low in zip(stems, lower, strict=True)]
+        ends = [low[len(stem):] for stem, low in zip(stems, lower, strict=True)]
+        other = []
+        for part in set(stems).union(ends).difference(self.parts):
+            if part.isalpha() and part.islower():  # ASCII letters reach the model as they are
+                self.parts[part] = array("I", [token.id for token in self.model.tokenize(part.decode())]).tobytes()
+            else:
+                other.append(part)
+        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in other], add_special_tokens=False)
+        self.parts.update(zip(other, (array("I", found.ids).tobytes() for found in encoded), strict=True))
+        parts = self.parts
+        self.words.update(zip(words, [parts[stem] + parts[end] for stem, end in zip(stems, ends, strict=True)], strict=True))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        unseen = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(unseen) > _KNOWN_WORDS:
-            self.known.clear()
-            unseen = list(set().union(*split))
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in unseen], add_special_tokens=False)
-        self.known.update(zip(unseen, (array("I", found.ids).tobytes() for found in encoded), strict=True))
-        return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
+        distinct = set().union(*split)
+        if len(self.words) > _KNOWN_WORDS:
+            self.words.clear()
+        if len(self.parts) > _KNOWN_WORDS:
+            self.parts = {b"": b""}
+        self._learn(list(distinct.difference(self.words)))  # of a dict: looks up, doesn't copy its keys
+        return [b"".join([*map(self.words.__getitem__, words), self.end]) for words in split]
 
 
 @lru_cache(maxsize=2)
