@@ -32,7 +32,7 @@ from tillroll.llm.words import (
 )
 
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 3
 _BUCKETS_PER_PARTITION = 4
 _MARKS = ["id_key", "text_key", "start", "windows"]
 
@@ -59,7 +59,7 @@ def _sent_strings(docs: DataFrame, buckets: int, window: int, anchor: int) -> Da
     Rows without ``packed`` are windows already known to repeat.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
         for number, batch in enumerate(slices(batches)):
             keys = [batch[name].to_numpy() for name in ("id_key", "text_key")]
             order = np.lexsort(keys[::-1])  # so that the first of equal strings is the earliest
@@ -142,7 +142,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = AN
     if not 0 < anchor <= window:
         raise ValueError("anchor must be between 1 and the window length")
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id_key"),
-                        F.xxhash64("text").alias("text_key"))
+                        F.hash("text").cast("long").alias("text_key"))
     once = F.collect_list(F.struct("start", "windows")).alias("spans")
     spans = (_marked_windows(keyed, window, anchor).groupBy("id_key", "text_key").agg(once)
              .select("id_key", "text_key", F.col("spans.start").alias("starts"), F.col("spans.windows").alias("windows")))
