@@ -65,12 +65,19 @@ def term_weights(files: DataFrame, terms: Iterable[str]) -> dict[str, float]:
 class NoticeFinder:
     """The template nearest to any passage of a text: a line, or neighbouring lines that share its terms."""
 
-    def __init__(self, templates: Mapping[str, str], weights: Mapping[str, float]):
+    def __init__(self, templates: Mapping[str, str], weights: Mapping[str, float], least: float):
         self.weights = weights
         self.vectors = {name: self._vector(_terms(text)) for name, text in templates.items()}
-        owners = Counter(term for vector in self.vectors.values() for term in vector)
-        rare = sorted(weights[term] for term in owners)[len(owners) // 4] if owners else 0.0
-        self.telling = {term for term in owners if weights[term] >= rare}
+        self.telling = {term for vector in self.vectors.values() for term in self._needed(vector, least)}
+
+    @staticmethod
+    def _needed(vector: dict[str, float], least: float) -> list[str]:
+        """Terms of which a passage must have one to reach the least cosine: all but the lightest."""
+        light, mass = 0, 0.0
+        terms = sorted(vector, key=vector.get)
+        while light < len(terms) and mass + vector[terms[light]] ** 2 < least**2:
+            mass, light = mass + vector[terms[light]] ** 2, light + 1
+        return terms[light:]
 
     def _vector(self, terms: list[str]) -> dict[str, float]:
         unseen = self.weights[""]
@@ -103,7 +110,7 @@ class NoticeFinder:
 
 def find_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """All columns of ``files`` but ``text``, then ``license`` and ``cosine``; no licence below ``least``."""
-    finder = NoticeFinder(templates, term_weights(files, {term for text in templates.values() for term in _terms(text)}))
+    finder = NoticeFinder(templates, term_weights(files, {term for text in templates.values() for term in _terms(text)}), least)
     other = [name for name in files.columns if name != "text"]
 
     def scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -149,9 +149,9 @@ def _grow(rows: pd.DataFrame, bad: np.ndarray, names: list[str]) -> Rule:
 
 
 def learn_rules(rows: pd.DataFrame, bad: np.ndarray, most: int = MOST_RULES) -> list[Rule]:
-    """Ordered rules that pick out the bad rows; every third row prunes, the others grow."""
+    """Ordered rules that pick out the bad rows; a random third of the rows prunes, the others grow."""
     names, rules = list(rows.columns), []
-    pruning = np.arange(len(rows)) % 3 == 0
+    pruning = np.random.default_rng(0).random(len(rows)) < 1 / 3
     while len(rules) < most and bad[~pruning].any():
         rule = _grow(rows[~pruning], bad[~pruning], names)
         scores = []
