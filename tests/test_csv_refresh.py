@@ -38,7 +38,7 @@ def test_refresh_from_csv_matches_hand_results(spark, raw_dir):
 def test_missing_file_and_missing_contract(spark, raw_dir):
     with pytest.raises(FileNotFoundError):
         extract.extract_dataset(spark, raw_dir, "stores", {"stores": CONTRACTS["households"]})
-    with pytest.raises(SchemaValidationError, match="No schema"):
+    with pytest.raises(SchemaValidationError, match="no contract"):
         extract.extract_dataset(spark, raw_dir, "transactions", {}, LOOSE)
 
 

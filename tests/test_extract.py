@@ -36,19 +36,19 @@ def test_integer_column_rejects_text_decimals_and_nulls(spark, bad):
 
 def test_row_count_limit_is_inclusive(spark):
     assert extract.validated_extract(_df(spark, 10), HOUSEHOLDS_CONTRACT).count() == 10
-    with pytest.raises(DataQualityError, match="Row count"):
+    with pytest.raises(DataQualityError, match="row_count"):
         extract.validated_extract(_df(spark, 9), HOUSEHOLDS_CONTRACT)
 
 
 def test_null_ratio_limit_is_inclusive(spark):
     extract.validated_extract(_df(spark, 100, nulls=5), HOUSEHOLDS_CONTRACT)
-    with pytest.raises(DataQualityError, match="nulls"):
+    with pytest.raises(DataQualityError, match="null_ratio"):
         extract.validated_extract(_df(spark, 100, nulls=6), HOUSEHOLDS_CONTRACT)
 
 
 def test_duplicate_ratio_limit_is_inclusive(spark):
     extract.validated_extract(_df(spark, 100, dups=2), HOUSEHOLDS_CONTRACT)
-    with pytest.raises(DataQualityError, match="duplicates"):
+    with pytest.raises(DataQualityError, match="duplicate_ratio"):
         extract.validated_extract(_df(spark, 100, dups=3), HOUSEHOLDS_CONTRACT)
 
 

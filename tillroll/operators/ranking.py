@@ -34,5 +34,5 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     return (ids.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
             .drop("_mid", "_part", "_local", "_offset"))

@@ -120,11 +120,12 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._current.pop(name, None)  # the overwrite removed its versions
         expected = obs.get["rows"]
         stored = self.spark.read.parquet(self.path(name)).count()
         if stored != expected:
             raise LoadVerificationError(
-                f"row count mismatch for {name!r}: wrote {expected}, stored {stored}")
+                f"{name}: row_count is {stored}, written {expected}")
         return stored
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> int:
@@ -167,7 +168,7 @@ class Warehouse:
         stored = self.read(name).count() if verify else expected
         if stored != expected:
             raise LoadVerificationError(
-                f"row count mismatch for {name!r}: wrote {expected}, stored {stored}")
+                f"{name}: row_count is {stored}, written {expected}")
         if previous and previous in self._made and previous != target:
             _delete(self.spark, previous)
             self._made.discard(previous)

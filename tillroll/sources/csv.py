@@ -10,6 +10,9 @@ is still read by its own task.
 
 from __future__ import annotations
 
+import errno
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +49,7 @@ def read_csv_text(spark: SparkSession, path: str, with_order: bool = False) -> D
               .option("mode", "FAILFAST").csv(path))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise FileNotFoundError(f"Raw file not found: {path}") from exc
+            raise FileNotFoundError(errno.ENOENT, os.strerror(errno.ENOENT), path) from exc
         raise
     cols = [null_token(F.col(c)).alias(c) for c in df.columns]
     if with_order:
@@ -56,8 +59,8 @@ def read_csv_text(spark: SparkSession, path: str, with_order: bool = False) -> D
     return df.select(*cols)
 
 
-_INT = r"^[+-]?[0-9]+$"
-_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_NUM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_column_types(df: DataFrame) -> DataFrame:

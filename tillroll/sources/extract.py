@@ -7,7 +7,7 @@ rows instead of raising.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,7 @@ def missing_columns(df: DataFrame, contract: DatasetContract) -> list[str]:
 def require_columns(df: DataFrame, contract: DatasetContract) -> None:
     missing = missing_columns(df, contract)
     if missing:
-        raise SchemaValidationError(
-            f"[{contract.name}] Missing required columns: {', '.join(missing)}")
+        raise SchemaValidationError(f"{contract.name}: required_columns lacks {', '.join(missing)}")
 
 
 def _typed_columns(df: DataFrame, contract: DatasetContract) -> dict[str, tuple[Column, Column]]:
@@ -53,6 +52,8 @@ def _typed_columns(df: DataFrame, contract: DatasetContract) -> dict[str, tuple[
         if isinstance(target, T.IntegralType):
             # An integer column cannot hold a missing value, so a null fails the cast.
             failed = src.isNull() | cast.isNull()
+            if isinstance(source_type, T.FractionalType):
+                failed = failed | (cast.cast(source_type) != src)
         out[name] = (cast, failed)
     return out
 
@@ -112,35 +113,24 @@ def quality_report(df: DataFrame, contract: DatasetContract,
     return report.withColumn("passed", F.coalesce(passed, F.lit(False)))
 
 
+def _failure(row: Row) -> Exception:
+    """The error for a failed row of the quality report."""
+    kind = SchemaValidationError if row.check in ("required_columns", "cast") else DataQualityError
+    subject = f"{row.dataset}.{row.column}" if row.column else row.dataset
+    return kind(f"{subject}: {row.check} is {row.observed:g}, limit {row.threshold:g}")
+
+
 def validated_extract(df: DataFrame, contract: DatasetContract,
                       policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """Typed rows of ``df`` if every gate passes; raise on the first failure.
+    """Typed rows of ``df`` if every gate passes; raise on the first failed row of the quality report.
 
-    Order: required columns, strict casts (schema errors); then row count,
-    null ratio per required column and key duplicate ratio (quality errors).
-    One aggregation pass measures everything.
+    Missing columns and failed casts are schema errors, the other checks quality errors.  Ratios of an
+    empty dataset are unknown and pass.
     """
     require_columns(df, contract)
-    m = _measures(df, contract).collect()[0].asDict()
-    name = contract.name
-    for c in contract.types:
-        bad = m.get(f"bad__{c}")
-        if bad:
-            raise SchemaValidationError(
-                f"[{name}] Cannot cast '{c}' to {contract.types[c]}: {bad} failing values")
-    n = m["n"]
-    if n < policy.min_row_count:
-        raise DataQualityError(f"[{name}] Row count {n} below minimum {policy.min_row_count}")
-    for c in contract.required_columns:
-        pct = m[f"null__{c}"] / n
-        if pct > policy.max_null_pct:
-            raise DataQualityError(
-                f"[{name}] Column '{c}' has {pct:.2%} nulls (max {policy.max_null_pct:.2%})")
-    dup = (n - m["distinct_key"]) / n
-    if dup > policy.max_duplicate_pct:
-        raise DataQualityError(
-            f"[{name}] Column '{contract.key}' has {dup:.2%} duplicates "
-            f"(max {policy.max_duplicate_pct:.2%})")
+    for row in quality_report(df, contract, policy).collect():  # one row per check
+        if not row.passed and row.observed is not None:
+            raise _failure(row)
     return typed(df, contract)
 
 
@@ -160,5 +150,5 @@ def extract_dataset(spark, raw_dir: str, name: str, contracts: dict,
     df = read_csv_text(spark, path, with_order=True)
     contract = contracts.get(name)
     if contract is None:
-        raise SchemaValidationError(f"No schema defined for '{name}'")
+        raise SchemaValidationError(f"{name}: no contract")
     return validated_extract(df, contract, policy)

@@ -116,19 +116,19 @@ def baskets_with_cutoff(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
 
 # Hourly arrivals ---------------------------------------------------------------
 
-def hourly_arrivals(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
-                    watermark: str = "1 day"):
+def hourly_arrivals(lines: DataFrame, warehouse: Warehouse, checkpoint: str):
     """Lines, files and sales per store in tumbling one-hour windows of received_at.
 
     The streaming aggregation keeps one row per window, store and file; each
     micro-batch replaces the updated rows in a keyed table, and the final
-    report counts files per window and store.  The watermark lets Spark drop
-    state of windows closed long ago.
+    report counts files per window and store.  There is no watermark, since files
+    may be read in any order and every landed line counts; state holds one row
+    per window, store and file.
     """
     table = BatchVersionedTable(warehouse, "stream_hourly_files")
     store = strip_unicode(F.col("store_id"))
     sales = F.when(~F.isnan(F.col("sales_amount")), F.col("sales_amount"))
-    agg = (null_missing_values(lines).withWatermark("received_at", watermark)
+    agg = (null_missing_values(lines)
            .groupBy(F.window("received_at", "1 hour").alias("w"), store.alias("store_id"),
                     "file_name")
            .agg(F.count(F.lit(1)).alias("lines"), sum_or_zero(sales).alias("sales"))
