@@ -6,11 +6,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.errors import DataQualityError, SchemaValidationError
+from tillroll.functions.text import null_missing_values, strip_unicode
 from tillroll.plans import core, jobs
 from tillroll.plans.tables import Tables
+from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import TXN_ORDER
 
@@ -91,30 +95,66 @@ def test_partitioned_fact_reload_replaces_only_its_months(spark, sf_small):
     assert again == full
 
 
-def test_upsert_keeps_latest_line_per_key_and_is_idempotent(spark, sf_small):
-    from tillroll.functions.dates import utc_date
-    from tillroll.functions.text import null_missing_values, strip_unicode
-    raw = Tables(spark, sf_small).raw_transactions
-    wh = _wh(spark, "upsert")
-    jobs.upsert_by_arrival_day(raw, wh, "t")
-    cols = list(raw.columns)
-    stored = jobs.read_upserted(wh, "t", cols)
-    assert stored.count() == stored.select("transaction_id").distinct().count()
-    # The stored table equals "latest line in source order per trimmed id".
+def test_a_reloaded_month_without_rows_is_emptied(spark):
+    wh = _wh(spark, "facts")
+    rows = [("o1", dt.date(2025, 3, 4)), ("o2", dt.date(2025, 4, 1)), ("o3", dt.date(2025, 5, 1))]
+    fact = spark.createDataFrame(rows, "order_id string, transaction_date date")
+    jobs.load_fact_partitions(fact, wh)
+    months = [dt.date(2025, 3, 1), dt.date(2025, 4, 1), dt.date(2025, 6, 1)]
+    assert jobs.load_fact_partitions(fact.where("order_id = 'o2'"), wh, months=months) == 1
+    assert {r["order_id"] for r in jobs.read_fact_partitions(wh).collect()} == {"o2", "o3"}
+
+
+def test_a_finished_resumable_run_is_not_reused(spark, sf_small):
+    t = Tables(spark, sf_small)
+    wh, state = _wh(spark, "rerun"), _wh(spark, "rerun-state")
+    first = jobs.refresh_warehouse_resumable(spark, t.raw_transactions, t.raw_products,
+                                             t.raw_households, wh, state)
+    fewer = t.raw_transactions.where("store_id < 'S030'")
+    second = jobs.refresh_warehouse_resumable(spark, fewer, t.raw_products, t.raw_households, wh,
+                                              state)
+    assert 0 < second.rows["transactions_clean"] < first.rows["transactions_clean"]
+
+
+def _latest_lines(raw):
+    """The latest line in source order per trimmed id, by one window over all lines."""
     keyed = null_missing_values(raw).withColumn("transaction_id",
                                                 strip_unicode(F.col("transaction_id")))
-    from pyspark.sql import Window
     w = Window.partitionBy("transaction_id").orderBy(*[F.col(c).desc() for c in TXN_ORDER])
-    expected = (keyed.where("transaction_id is not null")
-                .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
-    _same(stored, expected)
-    before = sorted(map(tuple, stored.collect()), key=repr)
-    # Reapplying an early day's batch changes nothing.
-    first_day = keyed.select(F.min(utc_date(F.col("received_at")))).first()[0]
-    early = keyed.where(utc_date(F.col("received_at")) == F.lit(first_day))
-    wh.upsert_partitioned("t", early, "transaction_id", TXN_ORDER, "_home", first_day)
-    after = sorted(map(tuple, jobs.read_upserted(wh, "t", cols).collect()), key=repr)
-    assert after == before
+    return (keyed.where("transaction_id is not null")
+            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+
+
+def test_upsert_keeps_the_latest_line_per_key(spark, sf_small):
+    raw = Tables(spark, sf_small).raw_transactions
+    wh = _wh(spark, "upsert")
+    table = jobs.upsert_by_arrival_day(raw, wh)
+    _same(table.read(), _latest_lines(raw))
+    # An early day merged again changes nothing, neither before nor after the next compaction.
+    early = raw.orderBy("received_at").limit(50)
+    table.merge("again", null_missing_values(early).withColumn(
+        "transaction_id", strip_unicode(F.col("transaction_id"))))
+    _same(table.read(), _latest_lines(raw))
+    table.compact()
+    _same(table.read(), _latest_lines(raw))
+
+
+def test_a_keyed_table_survives_a_stop_while_it_is_compacted(spark):
+    root = tempfile.mkdtemp(prefix="tillroll-keyed-")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+    def table():
+        return KeyedTable(Warehouse(spark, root), "t", schema, "k", ("v",))
+
+    table().merge("one", spark.createDataFrame([("a", 1), ("b", 1), (None, 9)], schema))
+    table().compact()
+    table().merge("two", spark.createDataFrame([("a", 2), ("c", 1), ("c", 0)], schema))
+    # A stopped compaction leaves a version folder without its completion marker.
+    os.makedirs(f"{root}/t/v=000000002")
+    expected = [("a", 2), ("b", 1), ("c", 1)]
+    assert sorted(map(tuple, table().read().collect())) == expected
+    assert table().compact() == 3
+    assert sorted(map(tuple, table().read().collect())) == expected
 
 
 def test_file_load_is_exactly_once_across_a_stopped_run(spark, sf_small):
@@ -136,7 +176,6 @@ def test_csv_round_trip_restores_text_and_order(spark, sf_small):
     raw = Tables(spark, sf_small).raw_transactions
     assert back.count() == raw.count()
     assert back.select("_ord").distinct().count() == raw.count()
-    from tillroll.functions.text import null_missing_values
     cols = [c for c in back.columns if c != "_ord"]
     _same(back.select(*cols), null_missing_values(raw.select(*cols)))
 

@@ -24,7 +24,8 @@ from tillroll.operators import cleaning, enrichment, households, rollups, sales
 from tillroll.operators.ranking import global_row_number
 from tillroll.plans.tables import Tables
 from tillroll.session import new_work_path
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.sinks.keyed_table import KeyedTable
+from tillroll.sinks.warehouse import Warehouse, list_dirs
 from tillroll.sources import csv as csv_source
 from tillroll.sources import extract
 from tillroll.sources.contracts import (HOUSEHOLDS_CONTRACT, PRODUCTS_CONTRACT,
@@ -119,6 +120,18 @@ RESUME_STAGES = ("typed_transactions", "typed_products", "typed_households",
                  "transactions_clean", "baskets", "household_summary")
 
 
+FINISHED = "finished"  # stored last; its presence ends a run's claim on its stages
+
+
+def _unfinished_run(state: Warehouse) -> Warehouse:
+    """The stages of the latest run under ``state`` if it was stopped, else those of a new run."""
+    runs = [int(d.removeprefix("run=")) for d in list_dirs(state.spark, state.root)
+            if d.startswith("run=")]
+    latest = max(runs, default=1)
+    run = Warehouse(state.spark, f"{state.root}/run={latest}")
+    return Warehouse(state.spark, f"{state.root}/run={latest + 1}") if run.exists(FINISHED) else run
+
+
 class StopRequested(RuntimeError):
     """Raised when a resumable run is asked to stop after a given stage."""
 
@@ -132,11 +145,13 @@ def refresh_warehouse_resumable(spark: SparkSession, raw_transactions: DataFrame
 
     A stage whose output is complete in ``state`` is read, not recomputed, so
     a run started again after a stop resumes at the first unfinished stage.
+    Once a run has finished, the next one starts afresh from its own inputs.
     Stage outputs keep the source-order columns, so first-copy and first-value
     rules give the same rows as an uninterrupted run.  ``stop_after`` ends the
     run after the named stage (to stage work ahead of the load window).
     """
     run_id, started = uuid.uuid4().hex, time.time()
+    state = _unfinished_run(state)
 
     def stage(name: str, build):
         if not state.exists(name):
@@ -163,7 +178,9 @@ def refresh_warehouse_resumable(spark: SparkSession, raw_transactions: DataFrame
     rows = {name: warehouse.replace(name, df)
             for name, df in (("transactions_clean", tc), ("baskets", b),
                              ("household_summary", hs))}
-    return RunSummary(run_id, "SUCCESS", time.time() - started, rows)
+    summary = RunSummary(run_id, "SUCCESS", time.time() - started, rows)
+    state.replace(FINISHED, summary.as_frame(spark))
+    return summary
 
 
 # Star-schema job -------------------------------------------------------------
@@ -209,12 +226,13 @@ def load_fact_partitions(fact: DataFrame, warehouse: Warehouse,
                          name: str = "fact_transactions") -> int:
     """Store fact rows partitioned by txn_month; replace only the given months.
 
-    With ``months`` None every month present is replaced.  Returns rows written.
+    With ``months`` None every month present is replaced.  A given month that no longer has rows is
+    emptied.  Returns rows written.
     """
     df = fact.withColumn("txn_month", F.trunc("transaction_date", "month"))
     if months is not None:
         df = df.where(F.col("txn_month").isin([F.lit(m) for m in months]))
-    return warehouse.overwrite_partitions(name, df, ["txn_month"])
+    return warehouse.overwrite_partitions(name, df, "txn_month", months)
 
 
 def read_fact_partitions(warehouse: Warehouse, name: str = "fact_transactions") -> DataFrame:
@@ -248,32 +266,24 @@ def conform(df: DataFrame, schema: T.StructType = WAREHOUSE_INPUT_SCHEMA) -> Dat
 # Upserts ---------------------------------------------------------------------
 
 def upsert_by_arrival_day(raw: DataFrame, warehouse: Warehouse, name: str = "transactions",
-                          order: tuple[str, ...] = TXN_ORDER) -> int:
+                          order: tuple[str, ...] = TXN_ORDER) -> KeyedTable:
     """Merge landed lines into a table keyed by trimmed transaction_id, one UTC
     arrival day per batch in time order; the latest line in source order wins.
 
-    The landed lines are first laid out by arrival day, so each batch reads
-    only its own day, and the stored table keeps each key in the partition of
-    its first arrival day, so a merge rewrites only the partitions it touches.
-    Returns the final stored row count.
+    The landed lines are first laid out by arrival day, so each batch reads only its own day.
     """
     keyed = null_missing_values(raw).withColumn("transaction_id",
                                                 strip_unicode(F.col("transaction_id")))
-    keyed = keyed.withColumn("_day", utc_date(F.col("received_at")))
     landing = warehouse.path(f"{name}_landing_by_day")
-    keyed.write.mode("overwrite").partitionBy("_day").parquet(landing)
-    by_day = warehouse.spark.read.parquet(landing)
-    days = [r[0] for r in by_day.select("_day").distinct().orderBy("_day").collect()]
-    columns = [c for c in keyed.columns if c != "_day"]
-    for day in days:
-        batch = by_day.where(F.col("_day") == F.lit(day)).select(*columns)
-        warehouse.upsert_partitioned(name, batch, "transaction_id", order, "_home", day)
-    return read_upserted(warehouse, name, columns).count()
-
-
-def read_upserted(warehouse: Warehouse, name: str, columns: list[str]) -> DataFrame:
-    """The stored keyed table without its home-partition column."""
-    return warehouse.spark.read.parquet(warehouse.path(name)).select(*columns)
+    # Ranges keep a day's lines together and split a large day by file.
+    (keyed.withColumn("_day", utc_date(F.col("received_at"))).repartitionByRange("_day", "file_name")
+     .write.mode("overwrite").partitionBy("_day").parquet(landing))
+    table = KeyedTable(warehouse, name, keyed.schema, "transaction_id", order)
+    for folder in sorted(d for d in list_dirs(warehouse.spark, landing) if d.startswith("_day=")):
+        day = warehouse.spark.read.schema(keyed.schema).parquet(f"{landing}/{folder}")
+        table.merge(folder.removeprefix("_day="), day)
+    table.compact()
+    return table
 
 
 # Incremental file load -------------------------------------------------------
@@ -393,8 +403,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-batch upsert of all landed lines; the stored table read back."""
     t = Tables(spark, data_dir)
     wh = Warehouse(spark, new_work_path(spark, "upsert"))
-    upsert_by_arrival_day(t.raw_transactions, wh, "transactions")
-    return read_upserted(wh, "transactions", list(t.raw_transactions.columns))
+    return upsert_by_arrival_day(t.raw_transactions, wh).read()
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""A folder of Parquet tables with count-verified replaces, staged upserts and
+"""A folder of Parquet tables with count-verified replaces, staged versions and
 partition-scoped overwrites.
 
 Each table lives under ``<root>/<name>``.  A plain replace overwrites the
-folder; upserts write each merge result as a new version folder
+folder; a versioned write makes a new version folder
 (``<root>/<name>/v=<n>``) and readers take the newest complete one, so a
-stopped merge never leaves a half-written current table.  Overwrites of a
+stopped write never leaves a half-written current table.  Overwrites of a
 plain table are not atomic: a stopped replace leaves the folder to be
 replaced by the rerun.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import LoadVerificationError
@@ -37,7 +37,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it does not exist."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,7 +76,7 @@ class Warehouse:
 
     def _versions(self, name: str) -> list[int]:
         out = []
-        for d in _list_dirs(self.spark, self.path(name)):
+        for d in list_dirs(self.spark, self.path(name)):
             m = _VERSION.match(d)
             if m and _exists(self.spark, f"{self.path(name)}/{d}/_SUCCESS"):
                 out.append(int(m.group(1)))
@@ -128,16 +129,27 @@ class Warehouse:
                 f"{name}: row_count is {stored}, written {expected}")
         return stored
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> int:
-        """Replace only the partitions present in ``df``; others stay untouched.
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str,
+                             values: list | None = None) -> int:
+        """Replace the partitions present in ``df``; others stay untouched.
 
+        A stored partition of ``values`` for which ``df`` has no row is overwritten with no rows.
         Returns the number of rows written.
         """
+        values = values or []
         obs = Observation(f"partitions_{name}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        per_value = [F.count_if(F.col(partition_by) == F.lit(v)).alias(f"rows_{i}")
+                     for i, v in enumerate(values)]
+        (df.observe(obs, F.count(F.lit(1)).alias("rows"), *per_value).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
            .parquet(self.path(name)))
-        return obs.get["rows"]
+        written = obs.get
+        stored = set(list_dirs(self.spark, self.path(name)))
+        for i, value in enumerate(values):
+            if written[f"rows_{i}"] == 0 and f"{partition_by}={value}" in stored:
+                (df.drop(partition_by).limit(0).write.mode("overwrite")
+                 .parquet(f"{self.path(name)}/{partition_by}={value}"))
+        return written["rows"]
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -173,72 +185,3 @@ class Warehouse:
             _delete(self.spark, previous)
             self._made.discard(previous)
         return stored
-
-    def upsert(self, name: str, incoming: DataFrame, key: str,
-               order: tuple[str, ...]) -> int:
-        """Merge rows into a keyed table so that, per key, the row latest in ``order`` wins.
-
-        The merge result is staged as a new version before it becomes current,
-        and because the latest row wins whatever arrives when, reapplying any
-        batch leaves the table unchanged.  Rows with a null key are skipped.
-        """
-        incoming = incoming.where(F.col(key).isNotNull())
-        if self.exists(name):
-            stored = self.read(name)
-            both = stored.unionByName(incoming.select(*stored.columns))
-        else:
-            both = incoming
-        w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-        merged = (both.withColumn("_rn", F.row_number().over(w))
-                  .where(F.col("_rn") == 1).drop("_rn"))
-        return self.write_version(name, merged, verify=False)
-
-    def upsert_partitioned(self, name: str, incoming: DataFrame, key: str,
-                           order: tuple[str, ...], home: str, home_value) -> int:
-        """Merge rows into a keyed table partitioned by each key's home partition.
-
-        A key lives in the partition ``home`` of the batch it first arrived in
-        and never moves, so a merge rewrites only the partitions that hold keys
-        it replaces, plus its own partition for new keys; the rest of the
-        table is untouched.  Per key the row latest in ``order`` wins, so
-        reapplying any batch changes nothing.  The merged partitions are
-        staged before they replace the stored ones.  Returns the rows written.
-        """
-        spark = self.spark
-        incoming = incoming.where(F.col(key).isNotNull())
-        w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-        latest = (incoming.withColumn("_rn", F.row_number().over(w))
-                  .where(F.col("_rn") == 1).drop("_rn"))
-        path = self.path(name)
-        # Partition overwrites leave no _SUCCESS marker at the root; partition folders tell.
-        if not any("=" in d for d in _list_dirs(spark, path)):
-            out = latest.withColumn(home, F.lit(home_value))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(home).parquet(path))
-            return spark.read.parquet(path).count()
-        stored = spark.read.parquet(path)
-        homes = stored.select(key, home).join(latest.select(key), key, "left_semi")
-        touched = [r[0] for r in homes.select(home).distinct().collect()] + [home_value]
-        located = (latest.join(homes, key, "left")
-                   .withColumn(home, F.coalesce(F.col(home), F.lit(home_value))))
-        old = stored.where(F.col(home).isin(touched))
-        both = old.unionByName(located.select(*old.columns))
-        merged = (both.withColumn("_rn", F.row_number().over(w))
-                  .where(F.col("_rn") == 1).drop("_rn"))
-        stage = f"{self.root}/_staging/{name}-{abs(hash((name, str(home_value)))) % 10**9}"
-        obs = Observation(f"upsert_{name}_{home_value}")
-        # One file per rewritten partition keeps small files from piling up.
-        (merged.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(F.col(home))
-         .write.mode("overwrite").partitionBy(home).parquet(stage))
-        self._made.add(stage)
-        (spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(home).parquet(path))
-        _delete(spark, stage)
-        self._made.discard(stage)
-        return obs.get["rows"]
-
-    def remove_made(self) -> None:
-        """Delete every folder this object wrote as a version or scratch output."""
-        for p in list(self._made):
-            _delete(self.spark, p)
-            self._made.discard(p)
