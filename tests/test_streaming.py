@@ -88,3 +88,16 @@ def test_a_batch_version_is_applied_once(spark):
     table.apply(1, add)
     table.apply(1, add)  # a replay of batch 1 after a restart
     assert table.read().collect()[0]["n"] == 2
+
+
+def test_an_id_whose_older_line_lands_later_is_passed_on_once(spark, sf_small):
+    live = tempfile.mkdtemp(prefix="tillroll-late-")
+    raw = spark.read.parquet(os.path.join(sf_small, "txn_lines.parquet"))
+    line = raw.where("transaction_id is not null").limit(1)
+    root = tempfile.mkdtemp(prefix="tillroll-stream-")
+    for shift in ("0 days", "-3 days"):
+        (line.withColumn("received_at", F.expr(f"received_at + interval '{shift}'"))
+         .write.mode("append").parquet(live))
+        wh = Warehouse(spark, f"{root}/tables")
+        sj.dedup_lines(read_landed(spark, live), wh, f"{root}/checkpoint")
+    assert sj.read_dedup_lines(spark, wh).count() == 1

@@ -54,8 +54,8 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType = LINE_SCHE
 def first_copies(lines: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFrame:
     """Streaming state of the first line per exact transaction_id, in update mode.
 
-    Each output row holds ``first``, the earliest line of the id in source
-    order (with ``_arrival``, the micro-batch time it arrived in), and
+    Each output row holds ``first``, the earliest line in source order of the
+    first micro-batch with the id (``_arrival`` is that batch's time), and
     ``_latest``, the time of the latest micro-batch holding the id.  Lines
     without an id are dropped.  The state is one row per id, kept by Spark's
     state store without a time limit.
@@ -63,7 +63,7 @@ def first_copies(lines: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFr
     lines = null_missing_values(lines).where(F.col("transaction_id").isNotNull())
     lines = lines.withColumn("_arrival", F.current_timestamp())
     row = F.struct(*[F.col(c) for c in lines.columns])
-    key = F.struct(*[F.col(c) for c in order])
+    key = F.struct("_arrival", *order)
     return (lines.groupBy("transaction_id")
             .agg(F.min_by(row, key).alias("first"), F.max("_arrival").alias("_latest")))
 
@@ -71,9 +71,8 @@ def first_copies(lines: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFr
 def new_first_lines(updated: DataFrame) -> DataFrame:
     """From one micro-batch of first_copies output, the ids seen for the first time.
 
-    An id is new exactly when its first line arrived in the latest batch that
-    touched it; the stream is read in source order, so a first line never
-    arrives after a later line of the same id.
+    An id is new exactly when the latest batch that touched it is its first, so
+    an older line that lands later does not pass the id on again.
     """
     fresh = updated.where(F.col("first._arrival") == F.col("_latest"))
     return fresh.select("first.*").drop("_arrival")
