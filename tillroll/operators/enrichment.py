@@ -38,11 +38,6 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame,
         basket_key().alias("basket_id"))
 
 
-def unmatched_product_lines(enriched: DataFrame) -> DataFrame:
-    """Lines whose department is null: true orphans and matched products lacking one."""
-    return enriched.where(F.col("department").isNull())
-
-
 FACT_COLUMNS = ("order_id", "household_id", "product_id", "quantity", "unit_price", "discount",
                 "transaction_date", "line_total")
 

@@ -22,10 +22,11 @@ def standardized_features(summary: DataFrame,
     """ln(1 + x) of each column, standardised to mean 0 and population deviation 1.
 
     A column with zero deviation becomes 0.  The means and deviations are one
-    aggregate row.
+    aggregate row.  The logarithms are checkpointed, so the summary is computed once.
     """
+    shared_dir(summary.sparkSession)
     logs = summary.select("household_id", *[F.log1p(F.col(c).cast("double")).alias(f"f{i}")
-                                            for i, c in enumerate(columns)])
+                                            for i, c in enumerate(columns)]).checkpoint()
     names = [f"f{i}" for i in range(len(columns))]
     stats = logs.agg(*[F.avg(n).alias(f"m_{n}") for n in names],
                      *[F.stddev_pop(n).alias(f"s_{n}") for n in names]).first()
@@ -48,8 +49,7 @@ def _nearest(names: list[str], centers: list[list[float]]) -> Column:
     return best
 
 
-def household_segments(summary: DataFrame, k: int = 5, seed: int = 42,
-                       max_refinements: int = 50) -> DataFrame:
+def household_segments(summary: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Five behaviour segments of shopping households by k-means on trips, spend and size.
 
     Spark ML's k-means gives the starting centres; Lloyd steps (assign each
@@ -64,9 +64,8 @@ def household_segments(summary: DataFrame, k: int = 5, seed: int = 42,
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features",
                    predictionCol="segment").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    shared_dir(summary.sparkSession)
     current = feats.withColumn("segment", _nearest(names, centers)).checkpoint()
-    for _ in range(max_refinements):
+    while True:
         means = (current.groupBy("segment").agg(*[F.avg(n).alias(n) for n in names])
                  .orderBy("segment").collect())
         by_seg = {r["segment"]: [r[n] for n in names] for r in means}
@@ -74,10 +73,9 @@ def household_segments(summary: DataFrame, k: int = 5, seed: int = 42,
         nxt = current.withColumn("_next", _nearest(names, centers))
         moved = nxt.where(F.col("_next") != F.col("segment")).count()
         if moved == 0:
-            break
+            return current.select("household_id", F.col("segment").cast("int").alias("segment"))
         current = nxt.select("household_id", *names,
                              F.col("_next").alias("segment")).checkpoint()
-    return current.select("household_id", F.col("segment").cast("int").alias("segment"))
 
 
 def spend_forecast(weekly: DataFrame, last_week, alpha: float = 0.3) -> DataFrame:
