@@ -37,7 +37,9 @@ def test_refresh_stores_the_three_tables_and_is_repeatable(spark, sf_small):
     assert first.status == "SUCCESS" and list(first.rows) == list(jobs.REFRESH_TABLES)
     for name in jobs.REFRESH_TABLES:
         assert first.rows[name] == getattr(core, name)(spark, sf_small).count()
-    _same(wh.read("transactions_clean"), core.transactions_clean(spark, sf_small))
+    clean = core.transactions_clean(spark, sf_small)
+    _same(wh.read("transactions_clean"), clean)
+    assert first.lines_without_department == clean.where("department is null").count() > 0
     before = {n: wh.read(n).collect() for n in jobs.REFRESH_TABLES}
     second = jobs.refresh_warehouse(spark, t.raw_transactions, t.raw_products, t.raw_households, wh)
     assert second.rows == first.rows

@@ -101,3 +101,21 @@ def test_an_id_whose_older_line_lands_later_is_passed_on_once(spark, sf_small):
         wh = Warehouse(spark, f"{root}/tables")
         sj.dedup_lines(read_landed(spark, live), wh, f"{root}/checkpoint")
     assert sj.read_dedup_lines(spark, wh).count() == 1
+
+
+def test_dropped_late_lines_are_counted(spark):
+    # Made-up lines of 4 March: with three days' delay, those landing from 8 March on are late.
+    landed = ["2025-03-05 10:00:00", "2025-03-07 23:59:59", "2025-03-08 00:00:00", "2025-03-12 08:00:00"]
+    rows = [(f"t{i}", "h1", "p1", "s1", "2025-03-04", 1, 2.0, "o1", None, at, "f", i)
+            for i, at in enumerate(landed)]
+    lines = spark.createDataFrame(rows, """transaction_id string, household_id string,
+        product_id string, store_id string, transaction_date string, quantity long,
+        sales_amount double, order_id string, discount double, received_at string,
+        file_name string, line_no long""").withColumn("received_at", F.to_timestamp("received_at"))
+    live = tempfile.mkdtemp(prefix="tillroll-late-")
+    lines.write.mode("append").parquet(live)
+    root = tempfile.mkdtemp(prefix="tillroll-stream-")
+    wh = Warehouse(spark, f"{root}/tables")
+    sj.baskets_with_cutoff(read_landed(spark, live), wh, f"{root}/checkpoint")
+    assert sj.read_late_line_count(wh) == 2
+    assert wh.read("stream_baskets").first()["lines"] == 2

@@ -13,7 +13,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,18 +38,28 @@ STAR_TABLES = ("fact_transactions", "dim_products", "household_weekly", "promo_l
 
 @dataclass
 class RunSummary:
-    """Outcome of one job run: id, status, elapsed seconds and stored rows per table."""
+    """Outcome of one job run: id, status, elapsed seconds, stored rows per table and, where the
+    run enriches lines, how many of them got no department from the catalog."""
 
     run_id: str
     status: str
     elapsed_seconds: float
     rows: dict[str, int] = field(default_factory=dict)
+    lines_without_department: int | None = None
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([(k, int(v)) for k, v in self.rows.items()],
                                      "table_name string, row_count bigint")
 
 
+def _store_enriched(warehouse: Warehouse, enriched: DataFrame) -> tuple[int, int]:
+    """Replace transactions_clean; its stored rows and how many of them have no department."""
+    missing = Observation("lines_without_department")
+    rows = warehouse.replace("transactions_clean", enriched.observe(
+        missing, F.count_if(F.col("department").isNull()).alias("lines")))
+    return rows, missing.get["lines"]
+
+
 # Daily full refresh ----------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, raw_transactions: DataFrame, raw_products: DataFrame,
@@ -69,13 +79,13 @@ def refresh_warehouse(spark: SparkSession, raw_transactions: DataFrame, raw_prod
     rows = {}
     enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn),
                                               cleaning.clean_products(products))
-    rows["transactions_clean"] = warehouse.replace("transactions_clean", enriched)
+    rows["transactions_clean"], unmatched = _store_enriched(warehouse, enriched)
     baskets = rollups.basket_summary(warehouse.read("transactions_clean"))
     rows["baskets"] = warehouse.replace("baskets", baskets)
     summary = rollups.household_summary(warehouse.read("baskets"),
                                         cleaning.clean_households(roster))
     rows["household_summary"] = warehouse.replace("household_summary", summary)
-    return RunSummary(run_id, "SUCCESS", time.time() - started, rows)
+    return RunSummary(run_id, "SUCCESS", time.time() - started, rows, unmatched)
 
 
 def table_stats(warehouse: Warehouse, names=REFRESH_TABLES) -> DataFrame:
@@ -103,14 +113,15 @@ def refresh_from_csv(spark: SparkSession, raw_dir: str, warehouse: Warehouse,
     order = (csv_source.ORDER_COLUMN,)
     enriched = enrichment.enrich_transactions(
         cleaning.clean_transactions(txn, order=order), cleaning.clean_products(products, order))
-    rows = {"transactions_clean": warehouse.replace("transactions_clean",
-                                                    enriched.drop(csv_source.ORDER_COLUMN))}
+    rows = {}
+    rows["transactions_clean"], unmatched = _store_enriched(
+        warehouse, enriched.drop(csv_source.ORDER_COLUMN))
     baskets = rollups.basket_summary(enriched, order=order)
     rows["baskets"] = warehouse.replace("baskets", baskets)
     summary = rollups.household_summary(warehouse.read("baskets"),
                                         cleaning.clean_households(roster, order))
     rows["household_summary"] = warehouse.replace("household_summary", summary)
-    return RunSummary(run_id, "SUCCESS", time.time() - started, rows)
+    return RunSummary(run_id, "SUCCESS", time.time() - started, rows, unmatched)
 
 
 # Resumable refresh -----------------------------------------------------------
@@ -207,7 +218,10 @@ def refresh_star_schema(spark: SparkSession, raw_transactions: DataFrame,
     txn = extract.typed(raw_transactions, TRANSACTIONS_CONTRACT)
     dim = cleaning.clean_products(extract.typed(raw_products, PRODUCTS_CONTRACT))
     rows = {}
-    enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn), dim)
+    # Three of the tables read the enriched lines, so these are computed and stored once.
+    work = Warehouse(spark, new_work_path(spark, "star-lines"))
+    work.replace("enriched", enrichment.enrich_transactions(cleaning.clean_transactions(txn), dim))
+    enriched = work.read("enriched")
     rows["fact_transactions"] = warehouse.replace("fact_transactions",
                                                   enrichment.fact_transactions(enriched))
     rows["dim_products"] = warehouse.replace("dim_products", dim)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import (affinity, approx, checks, cleaning, households, models,
                                 sales)
 from tillroll.plans.tables import Tables
+from tillroll.session import new_work_path
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import extract
 from tillroll.sources.contracts import (HOUSEHOLDS_CONTRACT, PRODUCTS_CONTRACT,
                                         TRANSACTIONS_CONTRACT, QualityPolicy)
@@ -31,8 +33,12 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines (null tokens nulled) that clean_transactions drops, with the reason."""
-    return cleaning.rejected_lines(Tables(spark, data_dir).raw_transactions)
+    """Raw lines (null tokens nulled) that clean_transactions drops, with the reason, as
+    stored in a quarantine table."""
+    quarantine = Warehouse(spark, new_work_path(spark, "quarantine"))
+    quarantine.replace("rejected_lines",
+                       cleaning.rejected_lines(Tables(spark, data_dir).raw_transactions))
+    return quarantine.read("rejected_lines")
 
 
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:

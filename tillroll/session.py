@@ -17,14 +17,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local runs, a fresh folder is made and
-    set as the checkpoint folder, so work files never go to an executor's disk.
+    When a local session names none, a fresh folder is made and set as the
+    checkpoint folder.  On a cluster the setting is required: executors do not
+    see each other's disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -114,6 +114,11 @@ def baskets_with_cutoff(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
     return run_until_drained(writer, checkpoint)
 
 
+def read_late_line_count(warehouse: Warehouse) -> int:
+    """Lines the basket stream has dropped as late so far."""
+    return warehouse.read("stream_late_lines").first()["late_lines"]
+
+
 # Hourly arrivals ---------------------------------------------------------------
 
 def hourly_arrivals(lines: DataFrame, warehouse: Warehouse, checkpoint: str):
