@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import models
+from tillroll.operators import affinity, models
 from tillroll.plans import core, reports
 
 
@@ -144,3 +144,20 @@ def test_approx_top_products_lists_the_true_top(spark, sf_small):
     for pid, c in true.items():
         if c > hundredth + 0.002 * n:
             assert pid in listed
+
+
+def test_similar_products_of_a_household_that_buys_most_products(spark):
+    """Against all pairs counted in plain Python, with ties and pairs that only one household links."""
+    bought = {"guest": set(range(30)), **{f"h{n}": {n % 31, n * 7 % 31, n * n % 31} for n in range(25)}}
+    rows = [(h, f"P{p:02d}") for h, products in bought.items() for p in products]
+    buyers = {}
+    for household, product in rows:
+        buyers.setdefault(product, set()).add(household)
+    expected = set()
+    for p in buyers:
+        near = sorted((-len(buyers[p] & buyers[q]) / math.sqrt(len(buyers[p]) * len(buyers[q])), q)
+                      for q in buyers if q != p and buyers[p] & buyers[q])
+        expected |= {(p, rank, q, len(buyers[p] & buyers[q])) for rank, (_, q) in enumerate(near[:4], 1)}
+    got = affinity.product_similarity(
+        spark.createDataFrame(rows, "household_id string, product_id string"), top_n=4)
+    assert {(r.product_id, r["rank"], r.neighbor_id, r.common_households) for r in got.collect()} == expected
