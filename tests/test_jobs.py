@@ -173,6 +173,15 @@ def test_file_load_is_exactly_once_across_a_stopped_run(spark, sf_small):
     assert got.select("file_name", "line_no").distinct().count() == got.count()
 
 
+def test_file_load_takes_all_lines_of_files_that_overlap_in_time(spark):
+    at = lambda day: dt.datetime(2024, 1, day, 12)
+    lines = [("a", 1, at(1)), ("a", 2, at(9)), ("b", 1, at(2)), ("b", 2, None), ("b", 2, None), ("c", 1, at(5))]
+    landing = spark.createDataFrame(lines, "file_name string, line_no bigint, received_at timestamp")
+    loader = jobs.FileLoadLedger(_wh(spark, "overlap"))
+    assert [loader.run(landing, available_until=at(day)) for day in (1, 1, 2, 9)] == [1, 0, 1, 1]
+    assert sorted(row[:2] for row in loader.read().collect()) == [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1)]
+
+
 def test_csv_round_trip_restores_text_and_order(spark, sf_small):
     back = jobs.csv_round_trip(spark, sf_small)
     raw = Tables(spark, sf_small).raw_transactions

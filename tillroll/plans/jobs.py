@@ -23,7 +23,7 @@ from tillroll.functions.text import null_missing_values, strip_unicode
 from tillroll.operators import cleaning, enrichment, households, rollups, sales
 from tillroll.operators.ranking import global_row_number
 from tillroll.plans.tables import Tables
-from tillroll.session import new_work_path
+from tillroll.session import new_work_path, shared_dir
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.warehouse import Warehouse, list_dirs
 from tillroll.sources import csv as csv_source
@@ -329,23 +329,33 @@ class FileLoadLedger:
         A file is available once its earliest line has landed (received_at at
         or before ``available_until``, or always when None).
         """
-        files = landing.groupBy("file_name").agg(F.min("received_at").alias("first_received"))
+        received = F.unix_micros("received_at")
+        files = landing.groupBy("file_name").agg(F.min("received_at").alias("first_received"),
+                                                 F.min(received).alias("first"), F.max(received).alias("last"))
         if available_until is not None:
             files = files.where(F.col("first_received") <= F.lit(available_until))
         done = self.loaded_files()
         if done is not None:
             files = files.join(done.select("file_name"), "file_name", "left_anti")
+        shared_dir(self.wh.spark)
+        files = files.checkpoint()
+        n, first, last = files.agg(F.count(F.lit(1)), F.min("first"), F.max("last")).first()
+        if not n and done is not None:
+            return 0
+        # The span reaches the scan, which skips everything that landed before or after the new files.
+        span = F.col("received_at").between(F.timestamp_micros(F.lit(first).cast("bigint")),
+                                            F.timestamp_micros(F.lit(last).cast("bigint")))
         load_id = uuid.uuid4().hex
-        new_lines = (landing.join(files.select("file_name"), "file_name", "left_semi")
+        new_lines = (landing.where(span | F.col("received_at").isNull())
+                     .join(files.select("file_name"), "file_name", "left_semi")
                      .select(*landing.columns).dropDuplicates(["file_name", "line_no"]))
         new_lines.withColumn("_load", F.lit(load_id)).write.mode("append") \
             .partitionBy("_load").parquet(self.wh.path(self.target))
         if stop_before_record:
             return 0
-        recorded = files.select("file_name", F.lit(load_id).alias("load_id"))
-        n = recorded.count()
         if n:
-            recorded.write.mode("append").parquet(self.wh.path(self.ledger))
+            (files.select("file_name", F.lit(load_id).alias("load_id"))
+             .write.mode("append").parquet(self.wh.path(self.ledger)))
         return n
 
     def read(self) -> DataFrame:
