@@ -157,6 +157,17 @@ def test_toxicity_finds_the_offending_sentence(spark, empty):
     assert toxicity.score_toxicity(docs, toxicity.train(empty, labels)).where("toxic_score > 0.1").count() == 0
 
 
+def test_length_alone_is_not_toxic(spark):
+    # Invented insults: "grumbox" marks the toxic texts, "storm" is a weak hint.
+    texts = [(n, "rain on the hill. " * 3 + ("you grumbox" if n % 4 == 0 else "a tree")) for n in range(400)]
+    model = toxicity.train(spark.createDataFrame([(n, f"{n} {text} {n}") for n, text in texts], "doc_id long, text string"),
+                           spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in texts], "doc_id long, toxic int"))
+    clean = "rain on the hill. " * 50_000
+    assert model.document(clean)[0] < 0.5 <= model.document(clean + "you grumbox")[0]
+    hinted = toxicity.ToxicityModel({"grumbox": 12.0, "storm": 1.0}, -9.0, 0.01)
+    assert hinted.document("a storm on the hill. " * 50_000)[0] < 0.1
+
+
 def test_quality_statistics_and_rules(spark, docs, rows, empty):
     found = {row.doc_id: row for row in quality.judge(docs, []).collect()}
     for row in rows:

@@ -4,6 +4,9 @@ Only whole documents are labelled.  A document is taken to be toxic when at leas
 is, so sentence probabilities are combined by a noisy-or, and the sentence model is fitted through it to
 the document labels.  A leak term, the chance of a toxic label without a toxic sentence, takes up wrong
 labels.  Afterwards the sentence probabilities tell which sentences offend.
+
+A text is as toxic as its worst passage: over a whole book, the small chances that the model leaves to
+harmless sentences would add up and make any long text toxic.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ MOST_FEATURES = 2_000
 LEAST_DOCUMENTS = 10  # that a feature word occurs in
 LEAST_DEVIATION = 5.0  # standard errors between a word's toxic share and the overall share
 HELD_OUT_FOLDS = 5
+PASSAGE_SENTENCES = 50  # neighbours whose probabilities are combined
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (4, 6)
@@ -52,18 +56,17 @@ class ToxicityModel:
     def document(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's probability, and (start, end, probability) of sentences above one half."""
         known, lower = self.weights.keys(), text.lower()
-        sentences = [match.span() for match in _SENTENCE.finditer(lower)]
-        clean = np.log1p(-self.leak)
-        offending = []
+        toxic, offending = [0.0], []  # running sum of -log(1 - probability) over the sentences
         if not known.isdisjoint(_features(lower)):
-            for start, end in sentences:
-                score = self.sentence(known & _features(lower[start:end]))
-                clean += np.log1p(-min(score, 1 - 1e-12))
+            for match in _SENTENCE.finditer(lower):
+                found = known & _features(match[0])
+                score = min(float(self.sentence(found)), 1 - 1e-12) if found else 0.0
+                toxic.append(toxic[-1] - np.log1p(-score))
                 if score > 0.5:
-                    offending.append((start, end, float(score)))
-        else:
-            clean += len(sentences) * np.log1p(-self.sentence(set()))
-        return float(-np.expm1(clean)), offending
+                    offending.append((*match.span(), score))
+        sums = np.array(toxic)
+        worst = np.max(sums - sums[np.maximum(np.arange(len(sums)) - PASSAGE_SENTENCES, 0)])
+        return float(-np.expm1(np.log1p(-self.leak) - worst)), offending
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
