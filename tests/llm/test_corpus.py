@@ -191,3 +191,12 @@ def test_nearest_licence_file_is_inherited(spark, empty):
     found = {row.path: row for row in licenses.license_files(spark.createDataFrame(files, "path string, text string")).collect()}
     assert [found[path].license for path in ("main.c", "a/b/c/d.c", "a/own.c", None)] == ["MIT", "CC-BY-NC-4.0", "Apache-2.0", None]
     assert found["a/b/c/d.c"].license_path == "a/b/COPYING.txt"
+
+
+def test_notices_do_not_depend_on_the_number_of_files(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 3."] + [f"plain words {n}" for n in range(199)]
+    files = spark.createDataFrame([(text,) for text in texts], "text string")
+    many = files.crossJoin(spark.range(100).select())
+    assert licenses.term_weights(many) == pytest.approx(licenses.term_weights(files))
+    found = licenses.find_notices(many).where("license is not null").groupBy("license").count().collect()
+    assert [tuple(row) for row in found] == [("GPL-3.0", 100)]

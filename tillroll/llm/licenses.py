@@ -7,6 +7,7 @@ above them, by joins over paths.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -21,6 +22,7 @@ from tillroll.llm.columns import checkpointed
 from tillroll.llm.words import slices, texts_of
 
 LEAST_COSINE = 0.7
+LEAST_SHARE = 0.01  # of the files; rarer terms weigh alike
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 # Usual short notices by SPDX identifier.
 TEMPLATES = {
@@ -42,24 +44,24 @@ def _terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
-def term_weights(files: DataFrame, terms: Iterable[str]) -> dict[str, float]:
-    """Inverse document frequencies, over all files, of the templates' terms; '' stands for unseen terms."""
-    known = frozenset(terms)
+def term_weights(files: DataFrame) -> dict[str, float]:
+    """Inverse document frequencies of the terms in at least ``LEAST_SHARE`` of all files; '' stands for all rarer ones.
 
+    They follow from shares of the files, so a notice is found alike in a small and a large repository.
+    """
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Counter({"": batch.num_rows})
             for text in texts_of(batch["text"]):
-                found.update(known.intersection(_terms(text.decode())))
+                found.update(set(_terms(text.decode())))
             yield pa.RecordBatch.from_arrays([pa.array(list(found)), pa.array(list(found.values()), pa.int64())], ["term", "files"])
 
-    # One row for each term of the templates.
-    rows = (files.select("text").mapInArrow(counted, "term string, files long")
-            .groupBy("term").agg(F.sum("files").alias("files")).collect())
-    counts = {row.term: row.files for row in rows}
-    total = counts.get("", 0)
-    weights = {term: float(np.log((1 + total) / (1 + counts.get(term, 0))) + 1) for term in known}
-    return weights | {"": float(np.log(1 + total) + 1)}
+    counts = checkpointed(files.select("text").mapInArrow(counted, "term string, files long")
+                          .groupBy("term").agg(F.sum("files").alias("files")))
+    total = (counts.where("term = ''").agg(F.max("files")).first()[0]) or 0
+    # At most the terms of an average file, divided by the least share.
+    common = counts.where((F.col("term") != "") & (F.col("files") >= LEAST_SHARE * total)).collect()
+    return {row.term: 1 - math.log(row.files / total) for row in common} | {"": 1 - math.log(LEAST_SHARE)}
 
 
 class NoticeFinder:
@@ -110,7 +112,7 @@ class NoticeFinder:
 
 def find_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """All columns of ``files`` but ``text``, then ``license`` and ``cosine``; no licence below ``least``."""
-    finder = NoticeFinder(templates, term_weights(files, {term for text in templates.values() for term in _terms(text)}), least)
+    finder = NoticeFinder(templates, term_weights(files), least)
     other = [name for name in files.columns if name != "text"]
 
     def scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
