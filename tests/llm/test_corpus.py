@@ -200,3 +200,12 @@ def test_notices_do_not_depend_on_the_number_of_files(spark):
     assert licenses.term_weights(many) == pytest.approx(licenses.term_weights(files))
     found = licenses.find_notices(many).where("license is not null").groupBy("license").count().collect()
     assert [tuple(row) for row in found] == [("GPL-3.0", 100)]
+
+
+def test_notice_inside_a_long_line():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, {"": 5.6, "the": 1.1, "under": 2.0}, licenses.LEAST_COSINE)
+    around = "Rain fell on the hill and the river rose. "
+    assert finder.nearest(around + "Released under the MIT License. " + around) == ("MIT", 1.0)
+    minified = "function(a,b){return a+b};" * 2_000
+    assert finder.nearest(f"/*! Licensed under the Apache License,\n * Version 2.0. */{minified}")[0] == "Apache-2.0"
+    assert finder.nearest(around * 50 + "Written under the MIT professor.") == (None, 0.0)

@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tillroll.llm.words import slices, texts_of
 
 LEAST_COSINE = 0.7
 LEAST_SHARE = 0.01  # of the files; rarer terms weigh alike
+SHORT_NOTICE = 8  # terms; shorter notices must match in full
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 # Usual short notices by SPDX identifier.
 TEMPLATES = {
@@ -64,13 +66,27 @@ def term_weights(files: DataFrame) -> dict[str, float]:
     return {row.term: 1 - math.log(row.files / total) for row in common} | {"": 1 - math.log(LEAST_SHARE)}
 
 
+@dataclass
+class _Template:
+    license: str
+    length: int  # in terms
+    vector: dict[str, float]
+    least: float
+
+
 class NoticeFinder:
-    """The template nearest to any passage of a text: a line, or neighbouring lines that share its terms."""
+    """The template nearest to any run of as many words of a text, so a notice may stand inside a line or span several.
+
+    Short notices must be there in full, as one other word makes another licence of them.
+    """
 
     def __init__(self, templates: Mapping[str, str], weights: Mapping[str, float], least: float):
         self.weights = weights
-        self.vectors = {name: self._vector(_terms(text)) for name, text in templates.items()}
-        self.telling = {term for vector in self.vectors.values() for term in self._needed(vector, least)}
+        self.templates = [self._template(name, _terms(text), least) for name, text in templates.items()]
+        self.telling = {term for template in self.templates for term in self._needed(template.vector, template.least)}
+
+    def _template(self, name: str, terms: list[str], least: float) -> _Template:
+        return _Template(name, len(terms), self._vector(terms), least if len(terms) >= SHORT_NOTICE else 1 - 1e-9)
 
     @staticmethod
     def _needed(vector: dict[str, float], least: float) -> list[str]:
@@ -81,37 +97,53 @@ class NoticeFinder:
             mass, light = mass + vector[terms[light]] ** 2, light + 1
         return terms[light:]
 
-    def _vector(self, terms: list[str]) -> dict[str, float]:
-        unseen = self.weights[""]
-        found = {term: count * self.weights.get(term, unseen) for term, count in Counter(terms).items()}
-        norm = np.sqrt(sum(value * value for value in found.values())) or 1.0
+    def _vector(self, terms: Iterable[str]) -> dict[str, float]:
+        rare = self.weights[""]
+        found = {term: count * self.weights.get(term, rare) for term, count in Counter(terms).items()}
+        norm = math.sqrt(sum(value * value for value in found.values())) or 1.0
         return {term: value / norm for term, value in found.items()}
 
-    def _passages(self, text: str) -> Iterator[list[str]]:
-        block: list[str] = []
-        for line in text.split("\n"):
-            terms = _terms(line)
-            if self.telling.isdisjoint(terms):
-                if block:
-                    yield block
-                block = []
-            else:
-                yield terms
-                block = block + terms
-        yield block
+    def _cosine(self, template: _Template, terms: Iterable[str]) -> float:
+        own = self._vector(terms)
+        return sum(value * own.get(term, 0.0) for term, value in template.vector.items())
 
     def nearest(self, text: str) -> tuple[str | None, float]:
-        best: tuple[float, str | None] = (0.0, None)
-        for terms in self._passages(text):
-            own = self._vector(terms)
-            for name, vector in self.vectors.items():
-                best = max(best, (sum(value * own.get(term, 0.0) for term, value in vector.items()), name),
-                           key=lambda pair: pair[0])
-        return best[1], float(best[0])
+        """Licence and cosine of the best passage; none when no passage is near enough to its template."""
+        terms = _terms(text)
+        if self.telling.isdisjoint(terms):
+            return None, 0.0
+        number = {term: n for n, term in enumerate(dict.fromkeys(terms))}
+        places = np.array([number[term] for term in terms])
+        weights = np.array([self.weights.get(term, self.weights[""]) for term in number])
+        squares = np.append(0.0, np.cumsum(weights[places] ** 2))
+        best = (0.0, 0, None)
+        for template in self.templates:
+            shared = {number[term]: value for term, value in template.vector.items() if term in number}
+            if sum(value * value for value in shared.values()) < template.least**2 - 1e-9:
+                continue
+            values = np.zeros(len(number))
+            values[list(shared)] = list(shared.values())
+            products = np.append(0.0, np.cumsum((values * weights)[places]))
+            size = min(template.length, len(terms))
+            # Not below the cosine, and equal to it where no term repeats.
+            bound = (products[size:] - products[:-size]) / np.sqrt(squares[size:] - squares[:-size]) + 1e-6
+            starts = np.flatnonzero(bound >= max(template.least, best[0]))
+            compared = set()  # a notice may be repeated on thousands of lines
+            for start in starts[np.argsort(-bound[starts], kind="stable")].tolist():
+                if bound[start] < best[0] or best[0] > 1 - 1e-9 and best[1] >= size:
+                    break
+                passage = tuple(terms[start:start + size])
+                if passage in compared:
+                    continue
+                compared.add(passage)
+                cosine = round(self._cosine(template, passage), 9)
+                if cosine >= template.least:
+                    best = max(best, (cosine, size, template.license), key=lambda found: found[:2])
+        return best[2], best[0]
 
 
 def find_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
-    """All columns of ``files`` but ``text``, then ``license`` and ``cosine``; no licence below ``least``."""
+    """All columns of ``files`` but ``text``, then ``license`` and ``cosine``; null and 0 when nothing reaches ``least``."""
     finder = NoticeFinder(templates, term_weights(files), least)
     other = [name for name in files.columns if name != "text"]
 
@@ -119,7 +151,7 @@ def find_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
         for batch in slices(batches):
             found = [finder.nearest(text.decode()) for text in texts_of(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in other), pa.array([name if cosine >= least else None for name, cosine in found], pa.string()),
+                [*(batch[name] for name in other), pa.array([name for name, _ in found], pa.string()),
                  pa.array([cosine for _, cosine in found], pa.float64())], [*other, "license", "cosine"])
 
     schema = T.StructType([*(files.schema[name] for name in other),
@@ -136,7 +168,7 @@ def _ancestors(directory: Column) -> Column:
 def license_files(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """The licence of every file of ``files (path, text, ...)``.
 
-    Returns its columns but ``text``, then ``license``, ``cosine`` (of its own best passage), ``origin``
+    Returns its columns but ``text``, then ``license``, ``cosine`` (of its own notice, else 0), ``origin``
     (``own``, ``inherited`` or null) and ``license_path``.  Of several licence files in a directory, the
     nearest to its template counts, then the first path.  Null paths inherit nothing; null and empty
     texts have no notice of their own; repeated rows are judged alike; an empty table gives no rows.
