@@ -209,3 +209,23 @@ def test_notice_inside_a_long_line():
     minified = "function(a,b){return a+b};" * 2_000
     assert finder.nearest(f"/*! Licensed under the Apache License,\n * Version 2.0. */{minified}")[0] == "Apache-2.0"
     assert finder.nearest(around * 50 + "Written under the MIT professor.") == (None, 0.0)
+
+
+def test_licence_texts_headers_and_reworded_notices():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, {"": 5.6, "the": 1.1, "of": 1.1, "to": 1.2, "and": 1.2, "a": 1.2},
+                                   licenses.LEAST_COSINE)
+    texts = licenses.license_texts()
+    for name, text in texts.items():
+        assert finder.nearest("Copyright (c) 2020 The Authors\n\n" + text)[0] == name
+    assert finder.nearest("/* " + texts["BSD-2-Clause"] + " */\n" + "int a = b + c;\n" * 3_000)[0] == "BSD-2-Clause"
+    header = ("This file is part of Foo. Foo is free software: you can redistribute it and/or modify\nit under the terms of the GNU "
+              "{} Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n"
+              "(at your option) any later version.")
+    notices = {
+        "This project is licensed under the MIT License.": "MIT", "MIT License": "MIT", '"license": "MIT"': "MIT",
+        "Permission is hereby granted, free of charge...": "MIT", "BSD 3-Clause License": "BSD-3-Clause",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "GPL-2.0",
+        header.format("General", "3"): "GPL-3.0", header.format("General", "2"): "GPL-2.0", header.format("Lesser General", "2.1"): "LGPL-2.1",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "Available under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "The river is free of ice.": None}
+    assert {text: finder.nearest(text)[0] for text in notices} == notices

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,52 @@ from tillroll.llm.words import slices, texts_of
 
 LEAST_COSINE = 0.7
 LEAST_SHARE = 0.01  # of the files; rarer terms weigh alike
+LEAST_FULL_COSINE = 0.9  # of full licence texts, which are copied rather than reworded
 SHORT_NOTICE = 8  # terms; shorter notices must match in full
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
-# Usual short notices by SPDX identifier.
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_notices(name: str, kind: str, version: str) -> list[str]:
+    short, full = name.split("-")[0], f"GNU {kind} Public License"
+    spelled = [version, f"v{version}"] + ([f"{version}.0", f"v{version}.0"] if "." not in version else [])
+    return [f"This program is licensed under the {full}, version {version}.",
+            "you can redistribute it and/or modify it under the terms of the " + full + " as published by the Free Software "
+            f"Foundation, either version {version} of the License, or (at your option) any later version.",
+            f"{short}v{version}", *(text for number in spelled for text in (
+                f"{full} {number}", f"{full} version {number}", f"{short} {number}", f"{short} version {number}"))]
+
+
+# Names, usual notices and standard headers by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright. CC0 1.0 Universal.",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This program is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0",
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                   "with the License. You may obtain a copy of the License at"],
+    "BSD-2-Clause": ["BSD 2-Clause", "Simplified BSD License"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.", "BSD 3-Clause", "New BSD License",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright. CC0 1.0 Universal.", "CC0 1.0"],
+    "MIT": ["Released under the MIT License.", "MIT License", "SPDX-License-Identifier: MIT", "Licensed under MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy",
+            "Permission is hereby granted, free of charge"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License 2.0", "Mozilla Public License Version 2.0", "MPL 2.0"],
+    **{name: _gnu_notices(name, *words) for name, words in _GNU.items()},
+    **{f"CC-{short}-4.0": [f"This work is licensed under a Creative Commons {full} 4.0 International License.",
+                           f"Creative Commons {full} 4.0", f"CC {short} 4.0"] for short, full in _CREATIVE_COMMONS.items()},
 }
+
+
+def license_texts() -> dict[str, str]:
+    """Full licence texts by SPDX identifier."""
+    folder = resources.files("tillroll.llm") / "license_texts"
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".txt")}
+
+
 _TERM = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
@@ -77,12 +109,14 @@ class _Template:
 class NoticeFinder:
     """The template nearest to any run of as many words of a text, so a notice may stand inside a line or span several.
 
-    Short notices must be there in full, as one other word makes another licence of them.
+    Short notices must be there in full, as one other word makes another licence of them.  Where a notice
+    is part of a full licence text, the text decides, since licences also name each other.
     """
 
-    def __init__(self, templates: Mapping[str, str], weights: Mapping[str, float], least: float):
+    def __init__(self, templates: Mapping[str, Iterable[str]], weights: Mapping[str, float], least: float):
         self.weights = weights
-        self.templates = [self._template(name, _terms(text), least) for name, text in templates.items()]
+        self.templates = [self._template(name, _terms(text), least) for name, texts in templates.items() for text in texts]
+        self.full = [self._template(name, _terms(text), LEAST_FULL_COSINE) for name, text in sorted(license_texts().items())]
         self.telling = {term for template in self.templates for term in self._needed(template.vector, template.least)}
 
     def _template(self, name: str, terms: list[str], least: float) -> _Template:
@@ -107,6 +141,20 @@ class NoticeFinder:
         own = self._vector(terms)
         return sum(value * own.get(term, 0.0) for term, value in template.vector.items())
 
+    def _full_text(self, terms: list[str], notice: int) -> tuple[str | None, float]:
+        """The full licence text around a notice that starts at a term."""
+        present, best = set(terms), (0.0, None)
+        for template in self.full:
+            if sum(value * value for term, value in template.vector.items() if term in present) < template.least**2:
+                continue
+            last = max(len(terms) - template.length, 0)
+            first, step = max(notice - template.length, 0), template.length // 16 + 1
+            for start in {min(start, last) for start in (*range(first, notice, step), notice)}:
+                cosine = round(self._cosine(template, terms[start:start + template.length]), 9)
+                if cosine >= template.least:
+                    best = max(best, (cosine, template.license), key=lambda found: found[0])
+        return best[1], best[0]
+
     def nearest(self, text: str) -> tuple[str | None, float]:
         """Licence and cosine of the best passage; none when no passage is near enough to its template."""
         terms = _terms(text)
@@ -116,7 +164,7 @@ class NoticeFinder:
         places = np.array([number[term] for term in terms])
         weights = np.array([self.weights.get(term, self.weights[""]) for term in number])
         squares = np.append(0.0, np.cumsum(weights[places] ** 2))
-        best = (0.0, 0, None)
+        best = (0.0, 0, None, 0)
         for template in self.templates:
             shared = {number[term]: value for term, value in template.vector.items() if term in number}
             if sum(value * value for value in shared.values()) < template.least**2 - 1e-9:
@@ -138,11 +186,12 @@ class NoticeFinder:
                 compared.add(passage)
                 cosine = round(self._cosine(template, passage), 9)
                 if cosine >= template.least:
-                    best = max(best, (cosine, size, template.license), key=lambda found: found[:2])
-        return best[2], best[0]
+                    best = max(best, (cosine, size, template.license, start), key=lambda found: found[:2])
+        full = self._full_text(terms, best[3]) if best[2] else (None, 0.0)
+        return full if full[0] else (best[2], best[0])
 
 
-def find_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
+def find_notices(files: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """All columns of ``files`` but ``text``, then ``license`` and ``cosine``; null and 0 when nothing reaches ``least``."""
     finder = NoticeFinder(templates, term_weights(files), least)
     other = [name for name in files.columns if name != "text"]
@@ -165,7 +214,7 @@ def _ancestors(directory: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
 
 
-def license_files(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
+def license_files(files: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """The licence of every file of ``files (path, text, ...)``.
 
     Returns its columns but ``text``, then ``license``, ``cosine`` (of its own notice, else 0), ``origin``
