@@ -7,13 +7,15 @@ aggregated rows (a few rows per group), never over raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import ratio, sum_or_zero
 from tillroll.functions.dates import week_start
-from tillroll.functions.text import strip_unicode
+from tillroll.functions.text import null_missing_values, strip_unicode
+from tillroll.operators import cleaning
 from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension
+from tillroll.sources.tables import TXN_ORDER
 
 def _week():
     return week_start(F.col("transaction_date")).alias("week_start")
@@ -205,3 +207,25 @@ def department_basket_penetration(enriched: DataFrame) -> DataFrame:
     return (per_dept.join(per_week, "week_start")
             .select("week_start", "department", "baskets", "week_baskets",
                     ratio(F.col("baskets"), F.col("week_baskets")).alias("penetration")))
+
+
+def sales_restatement(raw: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFrame:
+    """Daily store sales as first reported beside those with re-sent corrections applied.
+
+    The reported version keeps the first copy of every transaction id, the corrected one the last; both
+    are marked in one pass and cleaned alike.  A correction may move a line to another store or day, or
+    take it away.  Where nothing was re-sent, both versions are equal.
+    """
+    lines = null_missing_values(raw.select(*cleaning.TXN_KEYS, "store_id", "transaction_date", "quantity",
+                                           "sales_amount", *order)).where(F.col("transaction_id").isNotNull())
+    copies = Window.partitionBy("transaction_id").orderBy(*order)
+    lines = lines.withColumns({"reported": F.row_number().over(copies) == 1,
+                               "corrected": F.lead(F.lit(1)).over(copies).isNull()}).where("reported or corrected")
+    clean = cleaning.floor_columns(cleaning.with_dates(cleaning.with_keys(lines)), {"quantity": 0, "sales_amount": 0.0})
+
+    def of(version: str, column: str) -> Column:
+        return F.when(F.col(version), F.col(column))
+
+    return (clean.groupBy(strip_unicode(F.col("store_id")).alias("store_id"), "transaction_date")
+            .agg(*[F.coalesce(F.sum(of(version, "quantity")), F.lit(0)).alias(f"{version}_units") for version in ("reported", "corrected")],
+                 *[sum_or_zero(of(version, "sales_amount")).alias(f"{version}_sales") for version in ("reported", "corrected")]))
