@@ -207,3 +207,9 @@ def test_conform_rejects_missing_columns(spark, sf_small):
     out = jobs.conform(raw)
     assert out.columns == [f.name for f in jobs.WAREHOUSE_INPUT_SCHEMA.fields]
     assert out.count() == raw.count()
+
+
+def test_upsert_of_an_empty_landing_area_is_empty(spark, sf_small):
+    raw = Tables(spark, sf_small).raw_transactions.limit(0)
+    table = jobs.upsert_by_arrival_day(raw, Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-upsert-")))
+    assert table.read().count() == 0 and table.read().columns == raw.columns

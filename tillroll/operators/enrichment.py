@@ -16,7 +16,7 @@ def basket_key(household: str = "household_id", day: str = "transaction_date"):
 
 
 def enrich_transactions(transactions: DataFrame, products: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Clean lines with product attributes, line_total, weekday, weekend flag and basket_id.
 
     A left join on exact product_id keeps every line; unmatched lines get null

@@ -65,7 +65,7 @@ def household_activity(baskets: DataFrame) -> DataFrame:
 
 
 def household_summary(baskets: DataFrame, households: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """household_activity plus loyalty_tier and household_size from the roster.
 
     Households without baskets are absent; shoppers missing from the roster

@@ -40,14 +40,17 @@ def new_work_path(spark: SparkSession, label: str) -> str:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact side to a dimension, broadcasting the dimension only if it is small.
 
     The dimension's row count is measured first; within the limit it is
     broadcast, so the fact side is never shuffled on the (possibly skewed)
     key.  Beyond it, Spark's shuffle join is used and adaptive execution
-    splits skewed partitions.
+    splits skewed partitions.  With no limit given (None), Spark chooses by the
+    dimension's stored size.
     """
+    if max_broadcast_rows is None:
+        return fact.join(dim, on, how)
     rows = dim.count()
     side = F.broadcast(dim) if rows <= max_broadcast_rows else dim
     return fact.join(side, on, how)
