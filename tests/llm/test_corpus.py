@@ -8,6 +8,7 @@ import zlib
 from array import array
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -229,3 +230,29 @@ def test_licence_texts_headers_and_reworded_notices():
         "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "Available under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
         "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "The river is free of ice.": None}
     assert {text: finder.nearest(text)[0] for text in notices} == notices
+
+
+def test_unknown_terms_are_not_replaced_by_those_further_up(spark):
+    files = [("LICENSE", "This project is licensed under the MIT License."), ("a.c", "int a;"),
+             ("vendor/LICENSE", "All rights reserved. Do not copy."), ("vendor/a.c", "int a;"), ("vendor/deep/b.c", "int b;"),
+             ("notes/NOTICE", "Written by many people."), ("notes/c.c", "int c;")]
+    found = {row.path: (row.license, row.license_path) for row in
+             licenses.license_files(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found["a.c"] == found["notes/c.c"] == ("MIT", "LICENSE")
+    assert found["vendor/a.c"] == found["vendor/deep/b.c"] == found["vendor/LICENSE"] == (None, "vendor/LICENSE")
+
+
+def test_columns_of_any_name_survive(spark, docs):
+    extra = ["_identity", "identity", "_copy", "copy", "_words", "words", "_row", "row", "_taken", "taken", "n.dots"]
+    wide = docs.select("doc_id", "text", "source", *[F.concat(F.lit(f"{name} "), F.coalesce("doc_id", F.lit(-1))).alias(name) for name in extra])
+    for frame in (exact_dedup.without_duplicates(wide), simhash.one_of_each_group(wide), mixing.mixed_documents(wide)):
+        rows = frame.collect()
+        assert frame.columns == wide.columns and rows
+        assert all(row[name] == f"{name} {-1 if row.doc_id is None else row.doc_id}" for row in rows for name in extra)
+
+
+def test_offending_spans_fit_the_original_text():
+    # An invented insult; the first letter would grow when lower-cased.
+    text = "İİİİ harmless words. You GRUMBOX! Bye."
+    (start, end, _), = toxicity.ToxicityModel({"grumbox": 12.0}, -6.0, 0.01).document(text)[1]
+    assert text[start:end] == " You GRUMBOX"

@@ -53,8 +53,9 @@ def take_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Rows that repeat both id and text count as one document, of which one row is returned.
     """
-    once = Window.partitionBy("_identity").orderBy(F.lit(1))
-    wanted = chosen.select(F.col("identity").alias("_identity")).distinct()
-    return (docs.withColumn("_identity", row_identity()).join(wanted, "_identity")
-            .withColumn("_copy", F.row_number().over(once)).where("_copy = 1")
-            .select(*docs.columns))
+    once = Window.partitionBy("identity").orderBy(F.lit(1))
+    # Whole rows travel as one column, so no name of theirs can clash.
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    return (rows.join(chosen.select("identity").distinct(), "identity")
+            .withColumn("copy", F.row_number().over(once)).where("copy = 1")
+            .select(*[F.col("row")[name].alias(name) for name in docs.columns]))

@@ -28,6 +28,7 @@ LEAST_SHARE = 0.01  # of the files; rarer terms weigh alike
 LEAST_FULL_COSINE = 0.9  # of full licence texts, which are copied rather than reworded
 SHORT_NOTICE = 8  # terms; shorter notices must match in full
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+TERMS_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"  # states terms even if they are not recognised
 _GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
         "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")}
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
@@ -219,14 +220,17 @@ def license_files(files: DataFrame, templates: Mapping[str, Iterable[str]] = TEM
 
     Returns its columns but ``text``, then ``license``, ``cosine`` (of its own notice, else 0), ``origin``
     (``own``, ``inherited`` or null) and ``license_path``.  Of several licence files in a directory, the
-    nearest to its template counts, then the first path.  Null paths inherit nothing; null and empty
+    nearest to its template counts, then the first path.  A directory whose licence file matches no template
+    has terms of its own: files there have a null licence, not the one further up, and ``license_path``
+    names that file.  Null paths inherit nothing; null and empty
     texts have no notice of their own; repeated rows are judged alike; an empty table gives no rows.
     """
     parts = F.split("path", "/")
     found = checkpointed(find_notices(files, templates, least).withColumns({
         "directory": F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"),
-        "is_license": F.coalesce(F.element_at(parts, -1).rlike(LICENSE_FILE), F.lit(False))}))
-    stated = (found.where("is_license and license is not null")
+        "is_license": F.coalesce(F.rlike(F.element_at(parts, -1), F.when(F.col("license").isNull(), TERMS_FILE)
+                                         .otherwise(LICENSE_FILE)), F.lit(False))}))
+    stated = (found.where("is_license")
               .groupBy(F.col("directory").alias("above"))
               .agg(F.min(F.struct((-F.col("cosine")).alias("order"), F.col("path").alias("license_path"), "license")).alias("best"))
               .select("above", "best.license_path", F.col("best.license").alias("inherited")))

@@ -85,23 +85,23 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document taken in part keeps its first words and, where there is one, gets its own ``n_chars``.
     """
-    keyed = docs.withColumn("_identity", row_identity())
-    wanted = (mix_sources(keyed.select(F.col("_identity").alias("doc_id"), "source", "text"), **options)
-              .where("taken > 0").groupBy(F.col("doc_id").alias("_identity"))
-              .agg(F.sum("taken").alias("_taken"), F.max("size").alias("_size")))
-    once = Window.partitionBy("_identity").orderBy(F.lit(1))
-    whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
-    rest = (F.col("_taken") % F.col("_size")).cast("int")
+    # Whole rows travel as one column, so no name of theirs can clash.
+    keyed = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    wanted = (mix_sources(keyed.select(F.col("identity").alias("doc_id"), "row.source", "row.text"), **options)
+              .where("taken > 0").groupBy(F.col("doc_id").alias("identity"))
+              .agg(F.sum("taken").alias("taken"), F.max("size").alias("size")))
+    once = Window.partitionBy("identity").orderBy(F.lit(1))
+    whole = F.floor(F.col("taken") / F.col("size")).cast("int")
+    rest = (F.col("taken") % F.col("size")).cast("int")
     lengths = F.concat(F.array_repeat(F.lit(-1), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    rows = (keyed.join(wanted, "_identity").withColumn("_row", F.row_number().over(once)).where("_row = 1")
-            .withColumn("_words", F.explode(lengths))
-            .withColumn("text", F.when(F.col("_words") < 0, F.col("text"))
-                        .otherwise(first_words(F.col("text"), F.col("_words")))))
+    text = F.when(F.col("words") < 0, F.col("row.text")).otherwise(first_words(F.col("row.text"), F.col("words")))
+    rows = (keyed.join(wanted, "identity").withColumn("copy", F.row_number().over(once)).where("copy = 1")
+            .withColumn("words", F.explode(lengths)).withColumn("text", text))
+    own = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(F.col("_words") < 0, F.col("n_chars"))
-                               .otherwise(F.length("text").cast(kind)))
-    return rows.select(*docs.columns)
+        own["n_chars"] = F.when(F.col("words") < 0, F.col("row.n_chars")).otherwise(
+            F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(*[own.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ is, so sentence probabilities are combined by a noisy-or, and the sentence model
 the document labels.  A leak term, the chance of a toxic label without a toxic sentence, takes up wrong
 labels.  Afterwards the sentence probabilities tell which sentences offend.
 
-A text is as toxic as its worst passage: over a whole book, the small chances that the model leaves to
-harmless sentences would add up and make any long text toxic.
+A text is as toxic as its worst passage, in the fit as in the scores: over a whole book, the small chances
+that the model leaves to harmless sentences would add up and make any long text toxic.
 """
 
 from __future__ import annotations
@@ -36,6 +36,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STEMS = (4, 6)
 
 
+def _lower(text: str) -> str:
+    """Lower case of the same length, so positions stay; only one letter would grow."""
+    return text.replace("\u0130", "i").lower()
+
+
 def _features(lower: str) -> set[str]:
     """Distinct words, and the first letters of longer ones, which also know unseen endings."""
     words = set(_WORD.findall(lower))
@@ -55,7 +60,7 @@ class ToxicityModel:
 
     def document(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's probability, and (start, end, probability) of sentences above one half."""
-        known, lower = self.weights.keys(), text.lower()
+        known, lower = self.weights.keys(), _lower(text)
         toxic, offending = [0.0], []  # running sum of -log(1 - probability) over the sentences
         if not known.isdisjoint(_features(lower)):
             for match in _SENTENCE.finditer(lower):
@@ -98,7 +103,7 @@ def _telling_features(texts: DataFrame) -> list[str]:
         for batch in slices(batches):
             seen, toxic = Counter(), Counter()
             for text, label in zip(texts_of(batch["text"]), batch["toxic"].to_pylist(), strict=True):
-                words = _features(text.decode().lower())
+                words = _features(_lower(text.decode()))
                 seen.update(words)
                 if label:
                     toxic.update(words)
@@ -117,17 +122,20 @@ def _telling_features(texts: DataFrame) -> list[str]:
             .orderBy(F.desc("deviation"), "word").limit(MOST_FEATURES).collect()]
 
 
-def _fit(bags: list[list[list[int]]], plain: np.ndarray, toxic: np.ndarray, features: int,
+def _fit(bags: list[list[list[int]]], places: list[list[int]], toxic: np.ndarray, features: int,
          steps: int = 600, rate: float = 0.05) -> tuple[np.ndarray, float, float]:
     """Weights, bias and leak of greatest penalised likelihood.
 
-    ``bags`` hold the feature numbers of each document's sentences that have any, ``plain`` counts its
-    other sentences.  With softplus s, a document is clean with probability exp(-sum of s(log-odds)).
+    ``bags`` hold the feature numbers of each document's sentences that have any, ``places`` the numbers of
+    these sentences in their document.  With softplus s, a document is clean with probability
+    exp(-sum of s(log-odds)), summed over its worst passage as the weights stand.
     """
     owner = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
     sentences = [sentence for bag in bags for sentence in bag]
     row = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
     column = np.array([feature for sentence in sentences for feature in sentence], np.int64)
+    place = (owner << 40) + np.array([n for own in places for n in own], np.int64)
+    first = np.searchsorted(place, place - PASSAGE_SENTENCES + 1)  # of the passage that a sentence ends
     known = np.concatenate([np.zeros(features), [-6.0, -3.0]])
     mean, square = np.zeros_like(known), np.zeros_like(known)
     centre, stiffness = np.concatenate([np.zeros(features), [-9.0, -3.0]]), np.concatenate([np.full(features, 0.05), [0.5, 0.01]])
@@ -135,12 +143,18 @@ def _fit(bags: list[list[list[int]]], plain: np.ndarray, toxic: np.ndarray, feat
     for step in range(1, steps + 1):
         bias, leak = known[-2:]
         odds = bias + np.bincount(row, known[column], len(sentences))
-        total = (np.logaddexp(0, leak) + plain * np.logaddexp(0, bias)
-                 + np.bincount(owner, np.logaddexp(0, odds), len(bags)))
+        sums = np.append(0, np.cumsum(np.logaddexp(0, odds)))
+        passages = sums[1:] - sums[first]
+        order = np.lexsort((-passages, owner))
+        worst = order[np.unique(owner[order], return_index=True)[1]]
+        edges = np.zeros(len(sentences) + 1)
+        np.add.at(edges, first[worst], 1)
+        np.add.at(edges, worst + 1, -1)
+        total = np.full(len(bags), np.logaddexp(0, leak))
+        total[owner[worst]] += passages[worst]
         slope = np.where(toxic, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0)
-        pull = slope[owner] * sigmoid(odds)
-        gradient = np.append(np.bincount(column, pull[row], features),
-                             [pull.sum() + (slope * plain).sum() * sigmoid(bias), slope.sum() * sigmoid(leak)])
+        pull = slope[owner] * sigmoid(odds) * np.cumsum(edges)[:-1]
+        gradient = np.append(np.bincount(column, pull[row], features), [pull.sum(), slope.sum() * sigmoid(leak)])
         gradient += stiffness * (known - centre)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         known = known - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -160,17 +174,17 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = TRAINING_DOC
 
     def bagged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            bags, plain = [], []
+            bags, places = [], []
             for text in texts_of(batch["text"]):
-                sentences = [number.keys() & _features(part) for part in _SENTENCE.findall(text.decode().lower())]
-                bags.append([sorted(number[word] for word in found) for found in sentences if found])
-                plain.append(len(sentences) - len(bags[-1]))
+                found = [number.keys() & _features(part) for part in _SENTENCE.findall(_lower(text.decode()))]
+                places.append([n for n, own in enumerate(found) if own])
+                bags.append([sorted(number[word] for word in own) for own in found if own])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bags, pa.list_(pa.list_(pa.int32()))), pa.array(plain, pa.int32()), batch["toxic"].cast(pa.int32())],
-                ["bag", "plain", "toxic"])
+                [pa.array(bags, pa.list_(pa.list_(pa.int32()))), pa.array(places, pa.list_(pa.int32())), batch["toxic"].cast(pa.int32())],
+                ["bag", "places", "toxic"])
 
-    rows = texts.mapInArrow(bagged, "bag array<array<int>>, plain int, toxic int").collect()
-    weights, bias, leak = _fit([row.bag for row in rows], np.array([row.plain for row in rows]),
+    rows = texts.mapInArrow(bagged, "bag array<array<int>>, places array<int>, toxic int").collect()
+    weights, bias, leak = _fit([row.bag for row in rows], [row.places for row in rows],
                                np.array([row.toxic for row in rows]) > 0, len(words))
     return ToxicityModel(dict(zip(words, weights.tolist(), strict=True)), bias, leak)
 
