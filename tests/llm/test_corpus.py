@@ -105,6 +105,22 @@ def test_shards_are_even_and_gapless(spark, empty):
     assert sharding.shard_by_tree(empty, shards=8).count() == 0
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    # Groups of many sizes in two languages, one of them larger than a shard; null and repeated rows among them.
+    texts = [(f"text {n} " * (n % 9 + 1), copies) for n, copies in enumerate([*range(1, 60), 150, 300, *[1] * 900])]
+    texts += [("large " * 20, 900), (None, 40), ("", 3)]
+    rows = [(n, text, lang) for n, (text, lang) in enumerate((text, "en" if k % 3 else None) for text, copies in texts for k in range(copies))]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lang string").repartition(5)
+    found = sharding.shard_by_tree(docs, shards=6).toPandas()
+    assert len(found) == len(rows) + 1
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 6 and sizes.max() < 1.02 * sizes.min()
+    text_of = {row[0]: row[1] or "" for row in rows}
+    shards = found.assign(text=found["doc_id"].map(text_of)).groupby("text")["shard"].nunique()
+    assert shards[shards > 1].index.tolist() == ["large " * 20]
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard")["slot"])
+
+
 def test_repeated_windows_equal_brute_force(spark, empty):
     rnd = random.Random(3)
     texts = {n: " ".join(rnd.choice("ab") for _ in range(rnd.randint(0, 60))) for n in range(200)} | {900: None, 901: "a " * 400}
