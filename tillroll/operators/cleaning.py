@@ -95,9 +95,11 @@ def transaction_dispositions(raw: DataFrame, order: tuple[str, ...] = TXN_ORDER)
     order_struct = F.struct(*[F.col(c) for c in order])
     copies = Window.partitionBy(*order).orderBy(*[F.col(c) for c in order])
     df = df.withColumn("_copy", F.row_number().over(copies))
-    firsts = (df.groupBy(F.col("transaction_id").alias("_tid"))
-                .agg(F.min(order_struct).alias("_first")))
-    joined = df.join(firsts, df["transaction_id"].eqNullSafe(firsts["_tid"]), "left")
+    named, unnamed = (df.where(F.col("transaction_id").isNotNull()), df.where(F.col("transaction_id").isNull()))
+    firsts = named.groupBy("transaction_id").agg(F.min(order_struct).alias("_first"))
+    # Lines without an id are compared with their single first line, so they never share a join key.
+    one = unnamed.agg(F.min(order_struct).alias("_first"))
+    joined = named.join(firsts, "transaction_id").unionByName(unnamed.join(F.broadcast(one)))
     is_first = (order_struct == F.col("_first")) & (F.col("_copy") == 1)
     keys_missing = reduce(operator.or_, [F.col(k).isNull() for k in TXN_KEYS])
     reason = (F.when(~is_first, F.lit("duplicate_id"))

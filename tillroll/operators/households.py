@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import ratio, sum_or_zero
 from tillroll.functions.dates import week_start
 from tillroll.operators.ranking import global_row_number
-from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension, shared_dir
+from tillroll.session import shared_dir
 
 def _week():
     return week_start(F.col("transaction_date")).alias("week_start")
@@ -40,12 +40,12 @@ def category_mix(enriched: DataFrame) -> DataFrame:
     return agg.withColumn("share", ratio(F.col("spend"), total))
 
 
-def category_affinity(enriched: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def category_affinity(enriched: DataFrame) -> DataFrame:
     """Household's spend share in a category over the category's share of all spend.
 
-    Category totals (one row per category) are joined back by size-checked
-    broadcast; the grand total is their sum, taken over that small table.
+    Category totals (one row per category) are joined back as their measured
+    size suggests, without counting them first; the grand total is their sum,
+    taken over that small table.
     """
     lines = enriched.where(F.col("category").isNotNull() & F.col("sales_amount").isNotNull())
     hh = (lines.groupBy("household_id", "category")
@@ -55,7 +55,7 @@ def category_affinity(enriched: DataFrame,
     cats = hh.groupBy("category").agg(F.sum("household_spend").alias("category_total"))
     # The category table has one row per category, so this total is cheap.
     cats = cats.withColumn("grand_total", F.sum("category_total").over(Window.partitionBy()))
-    joined = join_dimension(hh, cats, "category", "inner", max_broadcast_rows)
+    joined = hh.join(cats, "category")
     affinity = ratio(ratio(F.col("household_spend"), F.col("household_total")),
                      ratio(F.col("category_total"), F.col("grand_total")))
     return joined.select("household_id", "category", "household_spend", "household_total",
