@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, enrichment, preferences, promotions, returns, sales
+from tillroll.operators import churn, cleaning, enrichment, gaps, preferences, promotions, returns, sales
 from tillroll.plans import monitoring
 from tillroll.sinks.warehouse import Warehouse
 
@@ -93,3 +93,65 @@ def test_measuring_a_day_again_replaces_only_that_day(spark):
     fewer = raw.where("line_no % 5 not in (1, 3) or line_no < 30")
     monitoring.record_landing_quality(fewer, enriched(fewer), warehouse, [JAN(3), JAN(5)])
     assert counts() == {JAN(2): (12, None), JAN(3): (6, 12), JAN(4): (12, 12), JAN(5): (6, 10), JAN(6): (12, 12)}
+
+
+def test_products_are_due_after_their_usual_gap(spark):
+    raw = landed(spark, [(f"{household}{day}{n}", household, "P", day, quantity, 1.0, None) for n, (household, day, quantity) in enumerate(
+        [("H", 1, 1), ("H", 1, 2), ("H", 5, 1), ("H", 11, 1), ("H", 12, 0), ("J", 2, 1), ("J", 9, 1), ("J", 16, 1), ("K", 1, 1), ("K", 2, 1),
+         ("L", 17, -1)])])
+    assert rows_of(preferences.replenishment_due(cleaning.clean_transactions(raw))) == [("H", "P", 3, JAN(11), 5.0, 6)]
+
+
+def store_lines(spark, rows):
+    """Clean lines of (store, product, day, units), one for each row."""
+    return spark.createDataFrame(rows, "store_id string, product_id string, transaction_date date, quantity long")
+
+
+def test_missing_days_are_reported_until_nothing_is_usual(spark):
+    monday = lambda week: dt.date(2025, 1, 6) + dt.timedelta(weeks=week)
+    rows = [("S", "P", monday(week), 1) for week in range(7) for _ in range(4)] + [("S", "P", monday(7), 1)]
+    rows += [("NEW", "P", monday(week), 1) for week in (8, 9, 10)] + [(None, "P", monday(14), 1)]
+    # Of the seven weeks before, fewer and fewer have four lines: their median is 4 up to week 10, 1 in week 11, then 0.
+    assert {tuple(row) for row in gaps.missing_store_days(store_lines(spark, rows)).collect()} == {
+        ("S", monday(7), 1, 4), ("S", monday(8), 0, 4), ("S", monday(9), 0, 4), ("S", monday(10), 0, 4), ("S", monday(11), 0, 1)}
+
+
+def test_shelf_gaps_count_only_days_on_which_the_store_sold_something(spark):
+    rows = [("S", "MILK", JAN(day), 1) for day in (1, 2, 3, 4, 6, 7, 8, 9, 10)] + [("S", "TEA", JAN(2), 30), ("S", "TEA", JAN(6), 6)]
+    rows += [("S", "TEA", JAN(3), 0), (None, "TEA", JAN(5), 9), ("T", "TEA", JAN(5), 9)]
+    # TEA is on sale on eight open days from the 2nd; the 5th is no open day of store S.
+    assert rows_of(gaps.shelf_gaps(store_lines(spark, rows))) == [
+        ("S", "TEA", JAN(3), JAN(4), 2, 9.0), ("S", "TEA", JAN(7), JAN(10), 4, 18.0)]
+
+
+def test_promotions_are_weighed_against_the_rest_of_the_category(spark):
+    rows = [("A", JAN(7), 9, 0.5), ("A", JAN(14), 2, None), ("B", JAN(7), 1, None), ("B", JAN(21), 5, None), ("C", JAN(8), 4, 0.1)]
+    lines = spark.createDataFrame([("TEA" if product != "C" else "SALT", product, *row) for product, *row in rows],
+                                  "category string, product_id string, transaction_date date, quantity long, discount double")
+    assert rows_of(promotions.promo_category_effect(lines)) == [
+        ("A", "TEA", 1, 2, 9.0, 1.0, 1.0, 2.5), ("C", "SALT", 1, 0, 4.0, None, 0.0, None)]
+
+
+def test_churn_risk_has_an_answer_for_short_and_empty_data(spark):
+    days = spark.createDataFrame([("H", JAN(1)), ("J", JAN(9))], "household_id string, transaction_date date")
+    assert rows_of(churn.churn_risk(days)) == [("H", False, None, 0.5), ("J", False, None, 0.5)]
+    assert rows_of(churn.churn_risk(days.where("household_id is null"))) == []
+
+
+def test_summaries_of_a_landing_day_do_not_change_later(spark):
+    raw = landed(spark, [(f"T{n}", household, "P", day, 1, 2.0, None) for n, (household, day) in enumerate(
+        [("H", 1), ("H", 1), ("H", 3), ("J", 3), ("H", 4)])])
+    late = raw.where("transaction_id = 'T0'").selectExpr(
+        "* except (transaction_id, transaction_date, store_id, received_at)", "'L' as transaction_id", "'2024-12-30' as transaction_date",
+        "'S0' as store_id", "timestamp '2025-01-06 12:00:00' as received_at")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-summaries-"))
+    read = lambda: rows_of(monitoring.read_household_summaries(warehouse))
+    monitoring.record_household_summaries(cleaning.clean_transactions(raw), warehouse)
+    first = read()
+    assert first == [("H", JAN(2), JAN(4), 1, 4.0, "S1", JAN(1), JAN(1)), ("H", JAN(4), JAN(5), 2, 6.0, "S1", JAN(1), JAN(3)),
+                     ("H", JAN(5), None, 3, 8.0, "S1", JAN(1), JAN(4)), ("J", JAN(4), None, 1, 2.0, "S1", JAN(3), JAN(3))]
+    more = cleaning.clean_transactions(raw.unionByName(late))
+    monitoring.record_household_summaries(more, warehouse, [JAN(4)])
+    assert read() == first
+    monitoring.record_household_summaries(more, warehouse, [JAN(6)])
+    assert [row for row in read() if row[1] == JAN(6)] == [("H", JAN(6), None, 4, 10.0, "S1", dt.date(2024, 12, 30), JAN(4))]

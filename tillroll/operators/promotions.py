@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import ratio
 from tillroll.functions.dates import week_start
 from tillroll.session import shared_dir
 
 
+def _on_promotion(min_share: float) -> Column:
+    """Whether at least ``min_share`` of a group's lines carry a discount."""
+    return F.count_if(F.coalesce(F.col("discount") > 0, F.lit(False))) / F.count(F.lit(1)) >= min_share
+
+
 def promo_events(clean: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Every product's promotions: unbroken runs of weeks with units before, during and after.
 
@@ -17,9 +23,8 @@ def promo_events(clean: DataFrame, min_share: float = 0.5) -> DataFrame:
     reach, so a promotion at the edge is not taken for one without sales around it.
     """
     shared_dir(clean.sparkSession)
-    promoted = F.coalesce(F.col("discount") > 0, F.lit(False))
     weekly = (clean.groupBy("product_id", week_start(F.col("transaction_date")).alias("week"))
-              .agg(F.sum("quantity").alias("units"), (F.count_if(promoted) / F.count(F.lit(1)) >= min_share).alias("on"),
+              .agg(F.sum("quantity").alias("units"), _on_promotion(min_share).alias("on"),
                    F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last")).checkpoint())
     first, last = weekly.agg(F.min("first"), F.max("last")).first()
     by_week = Window.partitionBy("product_id").orderBy("week")
@@ -55,3 +60,29 @@ def price_elasticity(clean: DataFrame, min_weeks: int = 3, min_spread: float = 0
     enough = (F.col("weeks") >= min_weeks) & (F.log("max_price") - F.log("min_price") >= min_spread)
     return measured.select("product_id", "weeks", "min_price", "max_price", F.when(
         enough, F.when(F.abs("slope") <= 1e-9, 0.0).otherwise(F.col("slope"))).alias("elasticity"))
+
+
+def promo_category_effect(enriched: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Mean weekly units of each promoted product, and of the rest of its category, with and without promotion.
+
+    A product's other weeks are those in which its category sold anything.  They are never written out per
+    product: what they hold is the category's total less the promotion weeks.
+    """
+    shared_dir(enriched.sparkSession)
+    weekly = (enriched.where("category is not null")
+              .groupBy("category", "product_id", week_start(F.col("transaction_date")).alias("week"))
+              .agg(F.sum("quantity").alias("units"), _on_promotion(min_share).alias("on")).checkpoint())
+    by_week = weekly.groupBy("category", "week").agg(F.sum("units").alias("week_units"))
+    totals = by_week.groupBy("category").agg(F.count(F.lit(1)).alias("weeks"), F.sum("week_units").alias("all_units"))
+    on = F.col("on")
+    products = weekly.join(by_week, ["category", "week"]).groupBy("category", "product_id").agg(
+        F.count_if(on).alias("promo_weeks"), F.sum("units").alias("units"),
+        F.sum(F.when(on, F.col("units"))).alias("promo_units"), F.sum(F.when(on, F.col("week_units"))).alias("around"))
+    own_other, rest_promo = F.col("units") - F.col("promo_units"), F.col("around") - F.col("promo_units")
+    return (products.where("promo_weeks > 0").join(totals, "category")
+            .withColumn("other_weeks", F.col("weeks") - F.col("promo_weeks"))
+            .select("product_id", "category", "promo_weeks", "other_weeks",
+                    ratio(F.col("promo_units"), F.col("promo_weeks")).alias("own_promo"),
+                    ratio(own_other, F.col("other_weeks")).alias("own_other"),
+                    ratio(rest_promo, F.col("promo_weeks")).alias("rest_promo"),
+                    ratio(F.col("all_units") - F.col("around") - own_other, F.col("other_weeks")).alias("rest_other")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import affinity, cleaning, demand, preferences, promotions, returns, sales
+from tillroll.operators import affinity, churn, cleaning, demand, gaps, preferences, promotions, returns, sales
 from tillroll.plans.tables import Tables
 
 
@@ -44,3 +44,28 @@ def household_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often households stay with a brand or move to another between purchase days of a category."""
     return preferences.brand_switching(Tables(spark, data_dir).transactions_clean)
+
+
+def replenishment_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households due to buy a product again by their own rhythm."""
+    return preferences.replenishment_due(Tables(spark, data_dir).clean_transactions)
+
+
+def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days for which a store's lines are missing or far fewer than usual."""
+    return gaps.missing_store_days(Tables(spark, data_dir).clean_transactions)
+
+
+def shelf_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a store sold nothing of a product that it normally sells."""
+    return gaps.shelf_gaps(Tables(spark, data_dir).clean_transactions)
+
+
+def promo_category_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a product's promotions grow its category or take sales from the rest of it."""
+    return promotions.promo_category_effect(Tables(spark, data_dir).transactions_clean)
+
+
+def household_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households about to stop shopping, with the same prediction tested on the last 28 days."""
+    return churn.churn_risk(Tables(spark, data_dir).clean_transactions)

@@ -120,3 +120,68 @@ SELECT *, CASE WHEN "check" = 'row_count' THEN observed >= threshold ELSE observ
        avg(observed) OVER (PARTITION BY "check", "column" ORDER BY landing_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
 FROM checks
 """
+
+REPLENISHMENT_DUE_SQL = f"""{_CT},
+d AS (SELECT DISTINCT household_id, product_id, transaction_date FROM clean_transactions WHERE quantity > 0),
+p AS (SELECT household_id, product_id, count(*) AS purchase_days, max(transaction_date) AS last_purchase,
+             (max(transaction_date) - min(transaction_date)) / (count(*) - 1) AS mean_gap_days,
+             ((SELECT max(transaction_date) FROM clean_transactions) - max(transaction_date))::INTEGER AS days_since
+      FROM d GROUP BY ALL HAVING count(*) >= 3)
+FROM p WHERE days_since >= mean_gap_days
+"""
+
+MISSING_STORE_DAYS_SQL = f"""{_CT},
+s AS (SELECT store_id, min(transaction_date) AS first_day FROM clean_transactions WHERE store_id IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT store_id, unnest(generate_series(first_day, (SELECT max(transaction_date) FROM clean_transactions),
+                                                     INTERVAL 1 DAY))::DATE AS transaction_date FROM s),
+d AS (SELECT c.store_id, c.transaction_date, count(t.transaction_id) AS lines
+      FROM calendar c LEFT JOIN clean_transactions t USING (store_id, transaction_date) GROUP BY ALL),
+u AS (SELECT d.*, (SELECT median(coalesce(p.lines, 0)) FROM range(1, 8) r(weeks) LEFT JOIN d p
+                   ON p.store_id = d.store_id AND p.transaction_date = d.transaction_date - 7 * r.weeks::INTEGER)::BIGINT AS usual_lines
+      FROM d)
+FROM u WHERE lines < 0.5 * usual_lines
+"""
+
+SHELF_GAPS_SQL = f"""{_CT},
+s AS (SELECT store_id, product_id, transaction_date, sum(quantity) AS units FROM clean_transactions
+      WHERE quantity > 0 AND store_id IS NOT NULL GROUP BY ALL),
+shelf AS (SELECT p.store_id, p.product_id, o.transaction_date, s.units,
+                 row_number() OVER (PARTITION BY p.store_id, p.product_id ORDER BY o.transaction_date) AS day
+          FROM (SELECT store_id, product_id, min(transaction_date) AS first_day FROM s GROUP BY ALL) p
+          JOIN (SELECT DISTINCT store_id, transaction_date FROM s) o ON o.store_id = p.store_id AND o.transaction_date >= first_day
+          LEFT JOIN s ON s.store_id = p.store_id AND s.product_id = p.product_id AND s.transaction_date = o.transaction_date),
+total AS (SELECT store_id, product_id, count(*) AS days, sum(units) AS units FROM shelf GROUP BY ALL),
+runs AS (SELECT store_id, product_id, transaction_date, day - row_number() OVER (
+                PARTITION BY store_id, product_id ORDER BY transaction_date) AS run FROM shelf WHERE units IS NULL)
+SELECT store_id, product_id, min(transaction_date) AS start_date, max(transaction_date) AS end_date, count(*) AS open_days,
+       any_value(units) * count(*) / any_value(days) AS expected_units
+FROM runs JOIN total USING (store_id, product_id) GROUP BY store_id, product_id, run HAVING expected_units >= 5
+"""
+
+PROMO_CATEGORY_EFFECT_SQL = f"""{_TC},
+w AS (SELECT category, product_id, {WEEK} AS week, sum(quantity) AS units,
+             count(*) FILTER (WHERE discount > 0) >= 0.5 * count(*) AS promoted
+      FROM transactions_clean WHERE category IS NOT NULL GROUP BY ALL),
+c AS (SELECT category, week, sum(units) AS units FROM w GROUP BY ALL),
+g AS (SELECT p.product_id, p.category, coalesce(w.promoted, false) AS promoted, coalesce(w.units, 0) AS own, c.units AS whole
+      FROM (SELECT DISTINCT product_id, category FROM w WHERE promoted) p JOIN c USING (category)
+      LEFT JOIN w ON w.product_id = p.product_id AND w.week = c.week)
+SELECT product_id, category, count(*) FILTER (WHERE promoted) AS promo_weeks, count(*) FILTER (WHERE NOT promoted) AS other_weeks,
+       avg(own) FILTER (WHERE promoted) AS own_promo, avg(own) FILTER (WHERE NOT promoted) AS own_other,
+       avg(whole - own) FILTER (WHERE promoted) AS rest_promo, avg(whole - own) FILTER (WHERE NOT promoted) AS rest_other
+FROM g GROUP BY ALL
+"""
+
+HOUSEHOLD_SUMMARY_HISTORY_SQL = f"""{_CT},
+l AS (SELECT *, received_at::DATE AS landed FROM clean_transactions),
+v AS (SELECT DISTINCT household_id, landed AS landing_day FROM l),
+b AS (SELECT household_id, landing_day, transaction_date, sum(sales_amount) AS spend,
+             arg_min(store_id, (received_at, file_name, line_no)) FILTER (WHERE store_id IS NOT NULL) AS store_id
+      FROM v JOIN l USING (household_id) WHERE landed <= landing_day GROUP BY ALL),
+f AS (SELECT household_id, landing_day, store_id FROM b WHERE store_id IS NOT NULL GROUP BY household_id, landing_day, store_id
+      QUALIFY row_number() OVER (PARTITION BY household_id, landing_day ORDER BY count(*) DESC, store_id) = 1)
+SELECT household_id, landing_day, lead(landing_day) OVER (PARTITION BY household_id ORDER BY landing_day) AS valid_to,
+       count(*) AS total_trips, coalesce(sum(spend), 0.0) AS total_spend, any_value(f.store_id) AS favorite_store,
+       min(transaction_date) AS first_visit, max(transaction_date) AS last_visit
+FROM b LEFT JOIN f USING (household_id, landing_day) GROUP BY household_id, landing_day
+"""
