@@ -95,6 +95,7 @@ class Packer:
         self.open: list[list] = []  # [free tokens, pieces]
 
     def add(self, document, start: int, ids: bytes, doc_tokens: int) -> None:
+        ids = memoryview(ids)  # cut without copying the rest of a long document
         while ids:
             length = len(ids) // 4
             fitting = [window for window in self.open if window[0] >= length]
@@ -111,7 +112,7 @@ class Packer:
                     self._close(target)
                     continue
             taken = min(length, target[0])
-            target[1].append((document, start, ids[:4 * taken], doc_tokens))
+            target[1].append((document, start, bytes(ids[:4 * taken]), doc_tokens))
             target[0] -= taken
             start, ids = start + taken, ids[4 * taken:]
             if not target[0]:

@@ -5,6 +5,10 @@ hash of the short word runs in them, travel as one packed string (a super-k-mer)
 minimiser, so equal windows always meet.  There windows are sorted by hash, runs of equal hashes are
 compared word for word, and all but the first occurrence of each window are marked.  Strings that
 repeat within a task are marked there and sent once.
+
+Short runs that are common in the corpus come last in the choice of minimisers.  Windows made of nothing
+else, as in widespread notices, travel one by one to buckets of their own hashes.  So no bucket grows with
+how common a phrase is.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.columns import read_documents
+from tillroll.llm.columns import checkpointed, read_documents
 from tillroll.llm.words import (
     Words,
     first_equal,
@@ -33,18 +37,58 @@ from tillroll.llm.words import (
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 3
+BUCKET_WINDOWS = 4_000_000  # windows of a usual bucket at most
+LARGEST_COMMON = 1_000_000  # common short runs known to every task: eight bytes each
 _BUCKETS_PER_PARTITION = 4
+_COUNTED_RUNS = 64  # one short run of so many is counted to find the common ones
+_KNOWN_WINDOWS = 100_000  # windows of common runs alone that a task remembers having sent
+_LATE = np.uint64(1 << 63)
 _MARKS = ["id_key", "text_key", "start", "windows"]
 
 
-def _super_kmers(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and minimiser of each run of windows that share one."""
+def _anchors(words: Words, anchor: int) -> np.ndarray:
+    return hash_runs(words.hashes(), anchor) >> np.uint64(1)
+
+
+def _super_kmers(words: Words, window: int, anchor: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First window, number of windows and bucket hash of each run of windows that travel together.
+
+    The last value says which of them are single windows of ``common`` short runs only.
+    """
     firsts = np.cumsum(words.counts) - words.counts
     valid = ranges(firsts, np.maximum(words.counts - window + 1, 0))
-    least = sliding_least(hash_runs(words.hashes(), anchor), window - anchor + 1)[valid]
-    breaks = np.flatnonzero((np.diff(valid) != 1) | (np.diff(least) != 0)) + 1
+    anchors = _anchors(words, anchor)
+    if len(common):
+        found = common[np.minimum(np.searchsorted(common, anchors), len(common) - 1)] == anchors
+        anchors = np.where(found, anchors | _LATE, anchors)
+    least = sliding_least(anchors, window - anchor + 1)[valid]
+    alone = least >= _LATE
+    if alone.any():
+        least[alone] = hash_runs(words.hashes(), window)[valid[alone]]
+    breaks = np.flatnonzero((np.diff(valid) != 1) | (np.diff(least) != 0) | alone[1:] | alone[:-1]) + 1
     starts = np.append(0, breaks) if len(valid) else breaks
-    return valid[starts], np.diff(np.append(starts, len(valid))), least[starts]
+    return valid[starts], np.diff(np.append(starts, len(valid))), least[starts], alone[starts]
+
+
+def _plan_buckets(docs: DataFrame, anchor: int) -> tuple[int, np.ndarray]:
+    """The number of buckets and the sorted hashes of short runs common enough to overload one.
+
+    Only the spread of the work depends on them, so one short run of ``_COUNTED_RUNS`` is counted, in all texts.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(slices(batches)):
+            chosen = _anchors(locate_words(texts_of(batch["text"])), anchor)[number % _COUNTED_RUNS::_COUNTED_RUNS]
+            runs, counts = np.unique(chosen, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64)), pa.array(counts)], ["run", "times"])
+
+    counted = checkpointed(docs.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times")))
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_BUCKETS_PER_PARTITION * partitions, total * _COUNTED_RUNS // BUCKET_WINDOWS)
+    # A short run leads at most as many windows as it has places in one, fewer than 20 by default.
+    least = total / min(16 * buckets, LARGEST_COMMON)
+    common = counted.where(F.col("times") > least).select("run").toPandas()["run"]
+    return buckets, np.sort(common.to_numpy(np.int64)).astype(np.uint64)
 
 
 def _row_batch(bucket, packed, marks) -> pa.RecordBatch:
@@ -53,25 +97,40 @@ def _row_batch(bucket, packed, marks) -> pa.RecordBatch:
          *(pa.array(column, pa.list_(pa.int64())) for column in marks)], ["bucket", "packed", *_MARKS])
 
 
-def _sent_strings(docs: DataFrame, buckets: int, window: int, anchor: int) -> DataFrame:
+def _sent_before(strings: list[bytes], places: list[tuple], known: dict[bytes, tuple]) -> list[bool]:
+    """Which strings the task has already sent from an earlier place; the others are remembered."""
+    if len(known) > _KNOWN_WINDOWS:
+        known.clear()
+    before = [known.get(string, place) < place for string, place in zip(strings, places, strict=True)]
+    known.update((string, place) for string, place, sent in zip(strings, places, before, strict=True) if not sent)
+    return before
+
+
+def _sent_strings(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """Per task slice and bucket, its packed strings and where each comes from.
 
     Rows without ``packed`` are windows already known to repeat.
     """
+    buckets, runs = _plan_buckets(docs, anchor)
+    common = docs.sparkSession.sparkContext.broadcast(runs)
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer, known = zstandard.ZstdCompressor(level=3), {}
         for number, batch in enumerate(slices(batches)):
             keys = [batch[name].to_numpy() for name in ("id_key", "text_key")]
             order = np.lexsort(keys[::-1])  # so that the first of equal strings is the earliest
             texts = texts_of(batch["text"])
             words = locate_words([texts[n] for n in order])
-            first, windows, least = _super_kmers(words, window, anchor)
+            first, windows, least, alone = _super_kmers(words, window, anchor, common.value)
             begin, end = words.starts[first], words.ends[first + windows + window - 2]
             strings = [words.joined[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
             owner = np.repeat(np.arange(len(texts)), words.counts)[first]
             start = first - (np.cumsum(words.counts) - words.counts)[owner]
             marks = [keys[0][order][owner], keys[1][order][owner], start, windows]
             repeated = first_equal(strings) != np.arange(len(strings))
+            single = np.flatnonzero(alone & ~repeated)
+            places = list(zip(*(column[single].tolist() for column in marks[:3]), strict=True))
+            repeated[single] = _sent_before([strings[n] for n in single], places, known)
             if repeated.any():
                 yield _row_batch([number % buckets], [None], [[column[repeated]] for column in marks])
             bucket = (least % np.uint64(buckets)).astype(np.int64)
@@ -118,7 +177,6 @@ def _repeats_in_bucket(table: pa.Table, window: int) -> Iterator[list[np.ndarray
 
 
 def _marked_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = _MARKS
 
     def judged(table: pa.Table) -> pa.Table:
@@ -126,7 +184,7 @@ def _marked_windows(docs: DataFrame, window: int, anchor: int) -> DataFrame:
                  for marks in _repeats_in_bucket(table, window)]
         return pa.concat_tables(parts)
 
-    return (_sent_strings(docs, _BUCKETS_PER_PARTITION * partitions, window, anchor).groupBy("bucket")
+    return (_sent_strings(docs, window, anchor).groupBy("bucket")
             .applyInArrow(judged, ", ".join(f"{name} long" for name in names)))
 
 
