@@ -1,18 +1,22 @@
 """From raw documents to packed training sequences.
 
-Each stage reads what the one before it kept, written as Parquet, so a stopped run loses one stage at
-most.  All stages but the last return the columns of the documents.
+Each stage reads what the one before it kept, written as Parquet.  A run that is given its own folder can be
+started again after a stop and loses one stage at most.  All stages but the last return the columns of the
+documents.  Null texts count as empty, rows that repeat both id and text as one document, and an empty table
+passes through every stage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import exact_dedup, mixing, packing, simhash, toxicity
 from tillroll.llm.columns import read_documents
 from tillroll.session import new_work_path
+from tillroll.sinks.warehouse import Warehouse, list_dirs
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; stage outputs go to the shared checkpoint folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents and return the packed pieces.
+
+    Stage outputs go to ``work_dir``, by default a new folder beside the session's checkpoints.  Stages that an
+    earlier run on the same documents finished there are read instead of repeated.
+    """
+    outputs = Warehouse(spark, work_dir or new_work_path(spark, "corpus"))
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = new_work_path(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        tried = [found for found in list_dirs(spark, outputs.root) if found.startswith(f"{name}_try_")]
+        done = next((found for found in tried if outputs.exists(found)), None)
+        if done is None:
+            done = f"{name}_try_{uuid.uuid4().hex[:12]}"  # what a stopped attempt left stays where it is
+            stage(spark, docs, sf_dir).write.parquet(outputs.path(done))
+        docs = outputs.read(done)
     return docs
