@@ -1,9 +1,9 @@
 """DuckDB SQL stating what the whole-job queries store or return."""
 
-from tillroll.plans.core_sql import (BASKETS_SQL, HOUSEHOLD_SUMMARY_SQL, RAW_TRANSACTIONS_SQL,
-                                     TRANSACTIONS_CLEAN_SQL, WS)
+from tillroll.plans.core_sql import (BASKETS_SQL, HOUSEHOLD_SUMMARY_CTES, HOUSEHOLD_SUMMARY_SQL,
+                                     RAW_TRANSACTIONS_SQL, TRANSACTIONS_CLEAN_SQL, WS)
 from tillroll.plans.core_sql import DIM_PRODUCTS_SQL, FACT_TRANSACTIONS_SQL
-from tillroll.plans.reports_sql import HOUSEHOLD_WEEKLY_SQL, PROMO_LIFT_SQL
+from tillroll.plans.reports_sql import HOUSEHOLD_WEEKLY_SQL, PROMO_LIFT_SQL, REJECTED_LINES_SQL
 
 CONFORM_TRANSACTIONS_SQL = """
 SELECT transaction_id, household_id, product_id, store_id, transaction_date,
@@ -64,3 +64,15 @@ SELECT row_number() OVER (ORDER BY received_at, file_name, line_no) AS _ord,
        transaction_id, household_id, product_id, store_id, transaction_date, order_id, file_name
 FROM r
 """
+
+HOUSEHOLD_ERASURE_SQL = f"""WITH {HOUSEHOLD_SUMMARY_CTES},
+gone AS (SELECT household_id FROM household_summary
+         WHERE date_diff('day', last_visit, (SELECT max(transaction_date) FROM baskets)) > 90),
+stored AS (SELECT 'transactions_clean' AS table_name, household_id FROM transactions_clean
+           UNION ALL SELECT 'baskets', household_id FROM baskets
+           UNION ALL SELECT 'household_summary', household_id FROM household_summary
+           UNION ALL SELECT 'rejected_lines', trim(household_id, '{WS}') FROM ({REJECTED_LINES_SQL}))
+SELECT table_name, count(*) FILTER (WHERE household_id IN (FROM gone)) AS erased_rows,
+       count(*) FILTER (WHERE household_id IS NULL OR household_id NOT IN (FROM gone)) AS row_count
+FROM stored GROUP BY table_name
+"""
