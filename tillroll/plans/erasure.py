@@ -19,7 +19,7 @@ from tillroll.sinks.warehouse import Warehouse
 STORED_TABLES = ("transactions_clean", "baskets", "household_summary", "rejected_lines")
 ERASED = "erased_households"
 BUCKET = "household_bucket"
-BUCKETS = 64
+BUCKETS = 16
 _DIGEST = "household_digest"
 
 
@@ -43,24 +43,24 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name).drop(BUCKET)
 
 
-def store_table(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+def store_table(warehouse: Warehouse, name: str, rows: DataFrame, buckets: int = BUCKETS) -> int:
     """Replace a table, leaving out households that were ever erased; return the stored row count.
 
-    Rows without a household have a bucket of their own.  Rebalancing splits the bucket of a household
+    More buckets make the erasure of a few households from a large table cheaper.  Rows without a household have a bucket of their own.  Rebalancing splits the bucket of a household
     with very many rows over several tasks.
     """
-    bucket = F.coalesce(F.pmod(F.crc32(strip_unicode(F.col("household_id"))), F.lit(BUCKETS)).cast("int"), F.lit(-1))
+    bucket = F.coalesce(F.pmod(F.crc32(strip_unicode(F.col("household_id"))), F.lit(buckets)).cast("int"), F.lit(-1))
     kept = _split(rows, _erased(warehouse), "left_anti").withColumn(BUCKET, bucket)
     return warehouse.replace(name, kept.hint("rebalance", BUCKET), [BUCKET])
 
 
-def store_tables(tables: Tables, warehouse: Warehouse) -> None:
+def store_tables(tables: Tables, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
     """Store enriched lines, baskets, household summaries and rejected lines, each from the one before."""
-    store_table(warehouse, "transactions_clean", tables.transactions_clean)
-    store_table(warehouse, "baskets", rollups.basket_summary(read_table(warehouse, "transactions_clean")))
+    store_table(warehouse, "transactions_clean", tables.transactions_clean, buckets)
+    store_table(warehouse, "baskets", rollups.basket_summary(read_table(warehouse, "transactions_clean")), buckets)
     store_table(warehouse, "household_summary",
-                rollups.household_summary(read_table(warehouse, "baskets"), tables.clean_households))
-    store_table(warehouse, "rejected_lines", cleaning.rejected_lines(tables.raw_transactions))
+                rollups.household_summary(read_table(warehouse, "baskets"), tables.clean_households), buckets)
+    store_table(warehouse, "rejected_lines", cleaning.rejected_lines(tables.raw_transactions), buckets)
 
 
 def erase_households(warehouse: Warehouse, household_ids: DataFrame,
