@@ -24,6 +24,8 @@ from tillroll.llm import (
     tokens,
     toxicity,
 )
+from tillroll.llm.columns import join_groups
+from tillroll.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, score string, kept string"
@@ -272,3 +274,22 @@ def test_offending_spans_fit_the_original_text():
     text = "İİİİ harmless words. You GRUMBOX! Bye."
     (start, end, _), = toxicity.ToxicityModel({"grumbox": 12.0}, -6.0, 0.01).document(text)[1]
     assert text[start:end] == " You GRUMBOX"
+
+
+def test_groups_join_alike_whether_hot_or_not(spark):
+    # Made-up keys: "a" has most rows, 1,200 others have one or two.
+    keys = ["a"] * 3000 + [f"k{n}" for n in range(1200)] + ["k7", ""]
+    rows = spark.createDataFrame(list(enumerate(keys)), "n int, key string").repartition(4)
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("first"))
+    found = join_groups(rows, groups, "key", "size").collect()
+    assert sorted((r.n, r.size, r.first) for r in found) == [
+        (n, keys.count(key), keys.index(key)) for n, key in enumerate(keys)]
+    assert join_groups(rows.limit(0), groups.limit(0), "key", "size").isEmpty()
+
+
+def test_components_of_a_star_a_chain_and_a_loop(spark):
+    links = [(500, n) for n in range(1000, 3000)] + [(n, n + 1) for n in range(100, 130)] + [(7, 7), (9, 8), (8, 9)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.root for r in found} == (
+        dict.fromkeys(range(1000, 3000), 500) | dict.fromkeys(range(101, 131), 100) | {9: 8})
+    assert len(found) == 2031

@@ -9,6 +9,7 @@ from tillroll.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"  # a run of anything but ASCII white space
 _SPREAD_BITS = 10
+_MOST_HOT_KEYS = 1000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row for each non-null ``key`` and the number of its rows in ``size``.
+
+    A key with over a thousandth of all rows is hot.  Fewer than a thousand can be, and together they are
+    no larger than a thousand average keys, so they are broadcast and their rows stay where they are.
+    ``rows`` is read twice; pass it stored.
+    """
+    groups = checkpointed(groups)
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = F.col(size) * _MOST_HOT_KEYS > F.lit(total)
+    often = F.broadcast(groups.where(hot))
+    seldom = rows.join(often.select(key), key, "left_anti").join(groups.where(~hot), key)
+    return rows.join(often, key).unionByName(seldom)
+
+
 def running_total(rows: DataFrame, group: str, key: str, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows before this one, in ``key`` order.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.columns import checkpointed, read_documents, row_identity, take_rows
+from tillroll.llm.columns import checkpointed, join_groups, read_documents, row_identity, take_rows
 from tillroll.llm.words import slices, texts_of
 
 LEAST_CHUNK = 512
@@ -82,8 +82,11 @@ def _chunk_contents(docs: DataFrame, digest_bytes: int) -> DataFrame:
 
 
 def shared_digests(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
-    """Digests that name different chunks, as ``digest``: none, unless a digest has collided."""
-    return (_chunk_contents(docs, digest_bytes).repartition("digest")
+    """Digests that name different chunks, as ``digest``: none, unless a digest has collided.
+
+    A chunk that many texts share leaves each task once.
+    """
+    return (_chunk_contents(docs, digest_bytes)
             .groupBy("digest").agg(F.min("content").alias("least"), F.max("content").alias("most"))
             .where("least <> most").select("digest"))
 
@@ -132,7 +135,7 @@ def duplicate_groups(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataF
     found = checkpointed(found.select("doc_id", "n_points", "text_sha256", "recipe"))
     best = F.min(F.struct((-F.col("n_points")).alias("shortness"), F.col("doc_id").alias("keep_id")))
     groups = found.groupBy("recipe").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
-    return (found.join(groups, "recipe")
+    return (join_groups(found, groups, "recipe", "group_size")
             .select("doc_id", F.col("best.keep_id").alias("keep_id"), "group_size",
                     F.col("doc_id").eqNullSafe(F.col("best.keep_id")).alias("kept"), "text_sha256"))
 
