@@ -50,6 +50,15 @@ def test_collocations_equal_a_count_of_all_phrases(spark, trie_phrases):
     assert sorted(map(tuple, found)) == _phrases_by_hand(rows, 5, 4, 30)
 
 
+def test_stored_words_are_read_in_small_portions():
+    words = np.arange(1, 5_000_001, dtype=np.int32) % 10
+    rows = list(collocations._stretches(words, words, 1))
+    assert max(len(row) for row, _ in rows) < 2000
+    portions = list(collocations._portions([collocations._lists(rows, ["words", "states"])]))
+    assert max(len(portion["words"].flatten()) for portion in portions) <= 1 << 21
+    assert (np.concatenate([portion["words"].flatten() for portion in portions])[:len(words)] == words).all()
+
+
 def test_collocations_of_no_documents(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 

@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ LEAST_COUNT = 100
 BEST_PHRASES = 2000
 TRIE_PHRASES = 1_000_000
 _COUNTED_WORDS = 300_000  # distinct words that a task counts before it passes them on
-_STRETCH = 1 << 18  # words per stored row, about
+_STRETCH = 1 << 10  # words per stored row, about: readers hold thousands of rows at a time
+_AT_ONCE = 1 << 21  # text positions that numpy handles together
 _TEXT_BYTES = 4 << 20
 _BREAKS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 _SPREAD = 32
@@ -104,6 +106,16 @@ def _lists(rows: Iterable[tuple[np.ndarray, ...]], names: list[str]) -> pa.Recor
          for column in columns], names)
 
 
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_AT_ONCE`` text positions, so that memory does not follow the files."""
+    for batch in batches:
+        ends, start = batch["words"].offsets.to_numpy(), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _AT_ONCE, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """Rows kept as Parquet in the shared folder, where numbers that repeat take little room."""
     path = new_work_path(rows.sparkSession, "phrases")
@@ -195,14 +207,14 @@ def _advance(rows: DataFrame, phrases: DataFrame, length: int, most: int) -> Dat
         last = block is blocks[-1]
 
         def advanced(batches: Iterable[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _portions(batches):
                 words, states, before = (batch[name].flatten().to_numpy() for name in ("words", "states", "after"))
                 after = shared.value.advance(states, np.append(words[length - 1:], np.zeros(length - 1, np.int32))[:len(words)])
                 after = after + before if len(before) else after
                 if last:
                     yield _lists(_stretches(words, after, length), ["words", "states"])
                 else:
-                    ends = batch["words"].offsets
+                    ends = pc.subtract(batch["words"].offsets, batch["words"].offsets[0])
                     yield pa.RecordBatch.from_arrays(
                         [batch["words"], batch["states"], pa.ListArray.from_arrays(ends.cast(pa.int32()), pa.array(after))],
                         ["words", "states", "after"])
@@ -214,11 +226,11 @@ def _advance(rows: DataFrame, phrases: DataFrame, length: int, most: int) -> Dat
 def _longer_phrases(rows: DataFrame, length: int, least: int) -> DataFrame:
     """``parent, last_word, n`` of the phrases of ``length`` words that occur ``least`` times or more."""
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             words, states = batch["words"].flatten().to_numpy(), batch["states"].flatten().to_numpy()
             at = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-            keys, place = np.unique(states[at].astype(np.int64) << 32 | words[at + length - 1], return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(place, minlength=len(keys)), pa.int64())], ["key", "n"])
+            keys, n = np.unique(states[at].astype(np.int64) << 32 | words[at + length - 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["key", "n"])
 
     return (rows.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .select(F.shiftright("key", 32).cast("int").alias("parent"), F.col("key").bitwiseAND((1 << 32) - 1).cast("int").alias("last_word"), "n"))
