@@ -76,6 +76,13 @@ def test_stop_and_restart_over_many_batches_matches_oracle(spark, sf_small, land
     assert_same_rows(read(spark, Warehouse(spark, f"{root}/tables")), duck(sf_small), sql)
 
 
+@pytest.mark.parametrize("name", ["stream_store_day_totals"])
+def test_remembered_ids_take_no_executor_memory(spark, landing, name):
+    root = tempfile.mkdtemp(prefix="tillroll-stream-")
+    query = RUNNERS[name][0](read_landed(spark, landing), Warehouse(spark, f"{root}/tables"), f"{root}/checkpoint")
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
+
+
 def test_a_batch_version_is_applied_once(spark):
     from tillroll.streaming.landing import BatchVersionedTable
     table = BatchVersionedTable(Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-bv-")), "t")

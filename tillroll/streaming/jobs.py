@@ -22,7 +22,7 @@ from tillroll.session import new_work_path
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import TRANSACTIONS
 from tillroll.streaming.landing import (BatchVersionedTable, first_copies, new_first_lines,
-                                        read_landed, run_until_drained)
+                                        read_landed, run_until_drained, store_first_lines)
 
 LINE_COLUMNS = ("transaction_id", "household_id", "product_id", "store_id", "transaction_date",
                 "quantity", "sales_amount", "order_id", "discount", "received_at", "file_name",
@@ -214,11 +214,12 @@ def store_day_totals(lines: DataFrame, warehouse: Warehouse, checkpoint: str):
     tuples_path = warehouse.path("stream_store_day_shoppers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_first_lines(new_first_lines(batch))
+        clean = clean_first_lines(store_first_lines(batch, batch_id, f"{checkpoint}/first_lines"))
         if sums.applied(batch_id):
             return
         shoppers = clean.select("store_id", "transaction_date", "household_id").distinct()
-        (shoppers.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+        # One task writes a day, or every task would add a file to each of them.
+        (shoppers.repartition("transaction_date").withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("transaction_date", "_batch").parquet(tuples_path))
         days = [r[0] for r in clean.select("transaction_date").distinct().collect()]
@@ -249,7 +250,7 @@ def store_day_totals(lines: DataFrame, warehouse: Warehouse, checkpoint: str):
         if counted is not None:
             sums.apply(batch_id, build)
 
-    writer = first_copies(lines).writeStream.outputMode("update").foreachBatch(write)
+    writer = lines.writeStream.foreachBatch(write)
     return run_until_drained(writer, checkpoint)
 
 

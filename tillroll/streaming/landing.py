@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.text import null_missing_values
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.operators.cleaning import deduplicated_transactions
+from tillroll.sinks.warehouse import Warehouse, list_dirs
 from tillroll.sources.tables import TXN_ORDER
 
+_BATCH = "batch"
+
 LINE_SCHEMA = T.StructType([
     T.StructField("transaction_id", T.StringType()),
     T.StructField("household_id", T.StringType()),
@@ -51,6 +54,25 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType = LINE_SCHE
     return reader.parquet(path)
 
 
+def store_first_lines(batch: DataFrame, batch_id: int, path: str,
+                      order: tuple[str, ...] = TXN_ORDER) -> DataFrame:
+    """Keep the lines of a micro-batch whose ids are new under ``path`` and return them from there.
+
+    Of the lines with one transaction id, the first in source order of the first micro-batch with
+    the id is new.  Lines without an id are dropped.  Ids are remembered without a time limit: those
+    of earlier micro-batches are read from their own folders and joined, so memory does not grow with
+    them.  A replayed batch rewrites its own folder with the same rows.
+    """
+    spark, first = batch.sparkSession, deduplicated_transactions(batch, order)
+    if any(name.startswith(f"{_BATCH}=") for name in list_dirs(spark, path)):
+        stored = spark.read.schema(f"transaction_id string, {_BATCH} long").parquet(path)
+        earlier = stored.where(F.col(_BATCH) < batch_id).select("transaction_id")
+        first = first.join(earlier, "transaction_id", "left_anti")
+    target = f"{path}/{_BATCH}={batch_id}"
+    first.write.mode("overwrite").parquet(target)
+    return spark.read.schema(first.schema).parquet(target)
+
+
 def first_copies(lines: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFrame:
     """Streaming state of the first line per exact transaction_id, in update mode.
 
