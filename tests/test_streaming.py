@@ -76,7 +76,7 @@ def test_stop_and_restart_over_many_batches_matches_oracle(spark, sf_small, land
     assert_same_rows(read(spark, Warehouse(spark, f"{root}/tables")), duck(sf_small), sql)
 
 
-@pytest.mark.parametrize("name", ["stream_store_day_totals", "stream_baskets_watermark", "stream_household_running_spend"])
+@pytest.mark.parametrize("name", ["stream_store_day_totals", "stream_baskets_watermark", "stream_household_running_spend", "stream_dedup_lines"])
 def test_remembered_ids_take_no_executor_memory(spark, landing, name):
     root = tempfile.mkdtemp(prefix="tillroll-stream-")
     query = RUNNERS[name][0](read_landed(spark, landing), Warehouse(spark, f"{root}/tables"), f"{root}/checkpoint")

@@ -21,8 +21,8 @@ from tillroll.operators.enrichment import basket_key
 from tillroll.session import new_work_path
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import TRANSACTIONS
-from tillroll.streaming.landing import (BatchVersionedTable, first_copies, new_first_lines,
-                                        read_landed, run_until_drained, store_first_lines)
+from tillroll.streaming.landing import (BatchVersionedTable, read_landed, run_until_drained,
+                                        store_first_lines)
 
 LINE_COLUMNS = ("transaction_id", "household_id", "product_id", "store_id", "transaction_date",
                 "quantity", "sales_amount", "order_id", "discount", "received_at", "file_name",
@@ -73,9 +73,9 @@ def dedup_lines(lines: DataFrame, warehouse: Warehouse, checkpoint: str,
     target = warehouse.path(table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_first_lines(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        store_first_lines(batch, batch_id, target)
 
-    writer = first_copies(lines).writeStream.outputMode("update").foreachBatch(write)
+    writer = lines.writeStream.foreachBatch(write)
     return run_until_drained(writer, checkpoint)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.text import null_missing_values
 from tillroll.operators.cleaning import deduplicated_transactions
 from tillroll.sinks.warehouse import Warehouse, list_dirs
 from tillroll.sources.tables import TXN_ORDER
@@ -73,33 +72,6 @@ def store_first_lines(batch: DataFrame, batch_id: int, path: str,
     return spark.read.schema(first.schema).parquet(target)
 
 
-def first_copies(lines: DataFrame, order: tuple[str, ...] = TXN_ORDER) -> DataFrame:
-    """Streaming state of the first line per exact transaction_id, in update mode.
-
-    Each output row holds ``first``, the earliest line in source order of the
-    first micro-batch with the id (``_arrival`` is that batch's time), and
-    ``_latest``, the time of the latest micro-batch holding the id.  Lines
-    without an id are dropped.  The state is one row per id, kept by Spark's
-    state store without a time limit.
-    """
-    lines = null_missing_values(lines).where(F.col("transaction_id").isNotNull())
-    lines = lines.withColumn("_arrival", F.current_timestamp())
-    row = F.struct(*[F.col(c) for c in lines.columns])
-    key = F.struct("_arrival", *order)
-    return (lines.groupBy("transaction_id")
-            .agg(F.min_by(row, key).alias("first"), F.max("_arrival").alias("_latest")))
-
-
-def new_first_lines(updated: DataFrame) -> DataFrame:
-    """From one micro-batch of first_copies output, the ids seen for the first time.
-
-    An id is new exactly when the latest batch that touched it is its first, so
-    an older line that lands later does not pass the id on again.
-    """
-    fresh = updated.where(F.col("first._arrival") == F.col("_latest"))
-    return fresh.select("first.*").drop("_arrival")
-
-
 class BatchVersionedTable:
     """A keyed table rewritten once per micro-batch, as version ``batch_id + 1``.
 
