@@ -46,3 +46,10 @@ def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
     monkeypatch.setattr(Tables, "raw_transactions", raw.withColumn("transaction_id", counted("transaction_id")))
     entry.queries()[name](spark, tables).collect()
     assert read.value == 60 * reads
+
+
+def test_csv_files_have_bounded_length(spark, tmp_path):
+    path = str(tmp_path / "out")
+    csv.write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
+    per_file = csv.read_csv_text(spark, path).groupBy(F.input_file_name()).count().collect()
+    assert sorted(row["count"] for row in per_file) == [2, 4, 4]

@@ -29,9 +29,13 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files under ``path`` (nulls as empty fields)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+# A file with quoted line breaks is read whole by one task, so no file holds more rows than this.
+ROWS_PER_FILE = 500_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as headed CSV files under ``path`` (nulls as empty fields), each of bounded length."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 ORDER_COLUMN = "_ord"
