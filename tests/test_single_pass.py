@@ -35,7 +35,8 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("name, reads", [
     ("household_rfm", 1),
     ("product_penetration", 1),
-    ("household_recommendations", 1)])
+    ("household_recommendations", 1),
+    ("stage_counts", 2)])
 def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
     read = spark.sparkContext.accumulator(0)
 

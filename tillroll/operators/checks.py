@@ -8,33 +8,32 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.dates import utc_date
-from tillroll.functions.text import null_missing_values, strip_unicode
+from tillroll.functions.text import null_missing_values, null_token, strip_unicode
 from tillroll.operators import cleaning
 from tillroll.session import DEFAULT_BROADCAST_ROWS, join_dimension
 
 
-def stage_counts(raw: DataFrame, enriched: DataFrame) -> DataFrame:
+def stage_counts(raw: DataFrame) -> DataFrame:
     """Rows after each cleaning stage of transaction lines, then baskets and households.
 
-    Stages: raw, deduplicated (first copy per id), keys_present, dated (the
-    clean lines), baskets and households.  The line stages come from one pass
-    over the per-line dispositions.
+    Stages: raw, deduplicated (first copy per id, lines without an id counting as
+    copies of each other), keys_present, dated (the clean lines), baskets and
+    households.  All but the first come from one pass over the first lines, which
+    are counted per household and day: that is a basket.
     """
-    d = cleaning.transaction_dispositions(raw)
-    reason = F.col("reason")
-    lines = d.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(reason.isNull() | (reason != "duplicate_id")).alias("deduplicated"),
-        F.count_if(reason.isNull() | (reason == "bad_date")).alias("keys_present"),
-        F.count_if(reason.isNull()).alias("dated"))
-    # A basket belongs to one household, so distinct (household, basket) pairs
-    # give both counts with a single distinct aggregation.
-    rollups = (enriched.select("household_id", "basket_id").distinct()
-               .agg(F.count(F.lit(1)).alias("baskets"),
-                    F.count_distinct("household_id").alias("households")))
-    both = lines.unionByName(rollups, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("raw", "deduplicated", "keys_present", "dated",
-                                      "baskets", "households")])
+    unnamed = null_token(F.col("transaction_id")).isNull()
+    landed = raw.agg(F.count(F.lit(1)).alias("raw"), F.max(unnamed.cast("int")).alias("unnamed"))
+    dated = F.col("_dated")
+    per_basket = (cleaning.first_lines(raw)
+                  .groupBy("_dated", F.when(dated, strip_unicode(F.col("household_id"))).alias("household_id"),
+                           F.when(dated, F.col("transaction_date")).alias("day"))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_keyed").alias("keyed")))
+    firsts = per_basket.agg(F.sum("lines").alias("named"), F.sum("keyed").alias("keys_present"),
+                            F.sum(F.when(dated, F.col("lines"))).alias("dated"), F.count_if(dated).alias("baskets"),
+                            F.count_distinct("household_id").alias("households"))
+    both = landed.unionByName(firsts, allowMissingColumns=True).agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in landed.columns + firsts.columns])
+    both = both.withColumn("deduplicated", F.col("named") + F.col("unnamed"))
     return both.select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows"))
         for s in ("raw", "deduplicated", "keys_present", "dated", "baskets", "households")
