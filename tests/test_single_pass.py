@@ -51,6 +51,15 @@ def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
     assert read.value == 60 * reads
 
 
+def test_cleaning_moves_only_needed_columns(spark, tables):
+    daily = cleaning.clean_transactions(Tables(spark, tables).raw_transactions).groupBy("store_id", "transaction_date").count()
+    node = daily._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    moved = node.children().head().output().mkString(" ")
+    assert "store_id" in moved and "household_id" not in moved and "product_id" not in moved
+
+
 def test_csv_files_have_bounded_length(spark, tmp_path):
     path = str(tmp_path / "out")
     csv.write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
