@@ -36,6 +36,7 @@ def tables(spark, tmp_path_factory):
     ("household_rfm", 1),
     ("product_penetration", 1),
     ("frequent_itemsets", 1),
+    ("association_rules", 1),
     ("household_recommendations", 1),
     ("stage_counts", 2)])
 def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
