@@ -35,6 +35,7 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("name, reads", [
     ("household_rfm", 1),
     ("lapsed_households", 1),
+    ("household_spend_forecast", 1),
     ("product_penetration", 1),
     ("frequent_itemsets", 1),
     ("association_rules", 1),
