@@ -36,6 +36,7 @@ def tables(spark, tmp_path_factory):
     ("household_rfm", 1),
     ("lapsed_households", 1),
     ("household_spend_forecast", 1),
+    ("household_cohort_retention", 1),
     ("product_penetration", 1),
     ("frequent_itemsets", 1),
     ("association_rules", 1),
