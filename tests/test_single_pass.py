@@ -70,3 +70,15 @@ def test_csv_files_have_bounded_length(spark, tmp_path):
     csv.write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
     per_file = csv.read_csv_text(spark, path).groupBy(F.input_file_name()).count().collect()
     assert sorted(row["count"] for row in per_file) == [2, 4, 4]
+
+
+def test_more_pairs_are_formed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "NAMED_PAIRS_PER_TASK", 50)
+    members = spark.createDataFrame([(g, i) for g in range(8) for i in range(10)], "g int, i int")
+    joins = []
+    frame = type(members)
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, n, *keys: joins.append(n) or repartition(self, n, *keys))
+    found = {(row.a, row.b): row.together for row in affinity._pair_counts(members, "g", "i").collect()}
+    assert found == {(a, b): 8 for a in range(10) for b in range(a + 1, 10)}
+    assert joins == [17, 17]
