@@ -33,15 +33,9 @@ def tables(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name, reads", [
-    ("household_rfm", 1),
-    ("lapsed_households", 1),
-    ("household_spend_forecast", 1),
-    ("household_cohort_retention", 1),
-    ("product_penetration", 1),
-    ("frequent_itemsets", 1),
-    ("association_rules", 1),
-    ("household_recommendations", 1),
-    ("stage_counts", 2)])
+    ("household_rfm", 1), ("lapsed_households", 1), ("household_spend_forecast", 1), ("household_cohort_retention", 1),
+    ("product_penetration", 1), ("frequent_itemsets", 1), ("association_rules", 1), ("household_recommendations", 1),
+    ("stage_counts", 2)])  # the second read only counts lines
 def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
     read = spark.sparkContext.accumulator(0)
 
@@ -56,15 +50,25 @@ def test_lines_are_read_once(spark, tables, monkeypatch, name, reads):
     assert read.value == 60 * reads
 
 
-def test_cleaning_moves_only_needed_columns(spark, tables):
-    daily = cleaning.clean_transactions(Tables(spark, tables).raw_transactions).groupBy("store_id", "transaction_date").count()
-    node = daily._jdf.queryExecution().optimizedPlan()
+def _moved(rows):
+    """Columns that lines carry when they are compared with their copies."""
+    node = rows._jdf.queryExecution().optimizedPlan()
     while node.nodeName() != "Window":
         node = node.children().head()
-    moved = node.children().head().output().mkString(" ")
+    return node.children().head().output().mkString(" ")
+
+
+def test_cleaning_moves_only_needed_columns(spark, tables):
+    clean = cleaning.clean_transactions(Tables(spark, tables).raw_transactions)
+    moved = _moved(clean.groupBy("store_id", "transaction_date").count())
     assert "store_id" in moved and "household_id" not in moved and "product_id" not in moved
 
 
+def test_returns_move_only_needed_columns(spark, tables):
+    moved = _moved(entry.queries()["returns_by_store"](spark, tables))
+    assert "household_id" in moved and "product_id" not in moved  # households are counted, products are not
+
+
 def test_csv_files_have_bounded_length(spark, tmp_path):
     path = str(tmp_path / "out")
     csv.write_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
