@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import __spark_entry__ as entry
+from tillroll import session
+from tillroll.functions.text import null_missing_values
 from tillroll.operators import affinity, cleaning
 from tillroll.plans.tables import Tables
 from tillroll.sources import csv
@@ -86,3 +88,35 @@ def test_more_pairs_are_formed_by_more_tasks(spark, monkeypatch):
     found = {(row.a, row.b): row.together for row in affinity._pair_counts(members, "g", "i").collect()}
     assert found == {(a, b): 8 for a in range(10) for b in range(a + 1, 10)}
     assert joins == [17, 17]
+
+
+@pytest.mark.parametrize("name", ["household_erasure"])
+def test_lines_are_compared_only_when_their_id_repeats(spark, sf_small, monkeypatch, name):
+    keep_first, compared = cleaning.keep_first, []
+
+    def counted(rows, key, order):
+        if key == "transaction_id":
+            compared.append(rows.count())
+        return keep_first(rows, key, order)
+
+    monkeypatch.setattr(cleaning, "keep_first", counted)
+    entry.queries()[name](spark, sf_small)
+    ids = null_missing_values(Tables(spark, sf_small).raw_transactions).where("transaction_id is not null")
+    repeated = ids.groupBy("transaction_id").count().where("count > 1")
+    assert compared == [repeated.agg(F.sum("count")).first()[0]]
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_cleaning_in_place_gives_the_same_lines(spark, monkeypatch, most):
+    monkeypatch.setattr(session, "MAX_REPEATED_KEYS", most)  # with 0, all lines are compared
+    day = dt.datetime(2025, 1, 2)
+    # Made-up lines: T1 comes three times, first without a household; two have no id; T3 has no date.
+    ids = [("T1", None), ("T1", "H1"), ("T1", "H2"), ("T2", "H1"), (" T2", "H1"), ("NA", "H1"), (None, "H1"), ("T3", "H3"),
+           ("T4", "H4"), ("T4", "H5")]
+    raw = spark.createDataFrame([(t, h, "P1", "S1", "never" if t == "T3" else "2025-01-01", 1, 2.0, "O", None, day, "f", i)
+                                 for i, (t, h) in enumerate(ids)], LINES)
+    lines = lambda rows: sorted((row.asDict() for row in rows.collect()), key=lambda row: row["line_no"])
+    assert [row["line_no"] for row in lines(cleaning.clean_transactions(raw, in_place=True))] == [3, 4, 8]
+    assert lines(cleaning.clean_transactions(raw, in_place=True)) == lines(cleaning.clean_transactions(raw))
+    assert lines(cleaning.rejected_lines(raw, in_place=True)) == lines(cleaning.rejected_lines(raw))
+    assert len(lines(cleaning.rejected_lines(raw, in_place=True))) == 7

@@ -6,12 +6,12 @@ households.  Erased households are remembered by a digest of their id, never by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import LoadVerificationError
 from tillroll.functions.text import strip_unicode
-from tillroll.operators import cleaning, households, rollups
+from tillroll.operators import cleaning, enrichment, households, rollups
 from tillroll.plans.tables import Tables
 from tillroll.session import join_dimension, new_work_path
 from tillroll.sinks.warehouse import Warehouse
@@ -43,24 +43,35 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name).drop(BUCKET)
 
 
+def _bucket(buckets: int) -> Column:
+    """A row's bucket; rows without a household have one of their own."""
+    return F.coalesce(F.pmod(F.crc32(strip_unicode(F.col("household_id"))), F.lit(buckets)).cast("int"), F.lit(-1))
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows moved together by bucket.  Rebalancing splits the bucket of a household with very many rows over several tasks."""
+    return rows.withColumn(BUCKET, _bucket(buckets)).hint("rebalance", BUCKET)
+
+
 def store_table(warehouse: Warehouse, name: str, rows: DataFrame, buckets: int = BUCKETS) -> int:
     """Replace a table, leaving out households that were ever erased; return the stored row count.
 
-    More buckets make the erasure of a few households from a large table cheaper.  Rows without a household have a bucket of their own.  Rebalancing splits the bucket of a household
-    with very many rows over several tasks.
+    More buckets make the erasure of a few households from a large table cheaper.  Rows that have their bucket
+    already are not moved again.
     """
-    bucket = F.coalesce(F.pmod(F.crc32(strip_unicode(F.col("household_id"))), F.lit(buckets)).cast("int"), F.lit(-1))
-    kept = _split(rows, _erased(warehouse), "left_anti").withColumn(BUCKET, bucket)
-    return warehouse.replace(name, kept.hint("rebalance", BUCKET), [BUCKET])
+    kept = _split(rows, _erased(warehouse), "left_anti")
+    return warehouse.replace(name, kept if BUCKET in rows.columns else _by_bucket(kept, buckets), [BUCKET])
 
 
 def store_tables(tables: Tables, warehouse: Warehouse, buckets: int = BUCKETS) -> None:
     """Store enriched lines, baskets, household summaries and rejected lines, each from the one before."""
-    store_table(warehouse, "transactions_clean", tables.transactions_clean, buckets)
+    # Lines move to their buckets before product attributes make them wider.
+    clean = _by_bucket(cleaning.clean_transactions(tables.raw_transactions, in_place=True), buckets)
+    store_table(warehouse, "transactions_clean", enrichment.enrich_transactions(clean, tables.dim_products), buckets)
     store_table(warehouse, "baskets", rollups.basket_summary(read_table(warehouse, "transactions_clean")), buckets)
     store_table(warehouse, "household_summary",
                 rollups.household_summary(read_table(warehouse, "baskets"), tables.clean_households), buckets)
-    store_table(warehouse, "rejected_lines", cleaning.rejected_lines(tables.raw_transactions), buckets)
+    store_table(warehouse, "rejected_lines", cleaning.rejected_lines(tables.raw_transactions, in_place=True), buckets)
 
 
 def erase_households(warehouse: Warehouse, household_ids: DataFrame,
@@ -81,7 +92,8 @@ def erase_households(warehouse: Warehouse, household_ids: DataFrame,
                  for row in _split(stored, erased, "left_semi").groupBy(BUCKET).count().collect()}
         if found:
             kept = _split(stored.where(F.col(BUCKET).isin(*found)), erased, "left_anti")
-            warehouse.overwrite_partitions(name, kept.hint("rebalance", BUCKET), BUCKET, list(found))
+            # Stored files hold one bucket each, so their rows are written back without moving.
+            warehouse.overwrite_partitions(name, kept, BUCKET, list(found))
         left = warehouse.read(name)
         if not _split(left, erased, "left_semi").isEmpty():
             raise LoadVerificationError(f"{name}: rows of erased households are left")
