@@ -181,7 +181,7 @@ def refresh_warehouse_resumable(spark: SparkSession, raw_transactions: DataFrame
     t = stage("typed_transactions", lambda: extract.typed(raw_transactions, TRANSACTIONS_CONTRACT))
     p = stage("typed_products", lambda: extract.typed(raw_products, PRODUCTS_CONTRACT))
     h = stage("typed_households", lambda: extract.typed(raw_households, HOUSEHOLDS_CONTRACT))
-    ct = stage("clean_transactions", lambda: cleaning.clean_transactions(t))
+    ct = stage("clean_transactions", lambda: cleaning.clean_transactions(t, in_place=True))
     dp = stage("dim_products", lambda: cleaning.clean_products(p))
     ch = stage("clean_households", lambda: cleaning.clean_households(h))
     tc = stage("transactions_clean", lambda: enrichment.enrich_transactions(ct, dp))
