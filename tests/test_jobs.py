@@ -213,3 +213,21 @@ def test_upsert_of_an_empty_landing_area_is_empty(spark, sf_small):
     raw = Tables(spark, sf_small).raw_transactions.limit(0)
     table = jobs.upsert_by_arrival_day(raw, Warehouse(spark, tempfile.mkdtemp(prefix="tillroll-upsert-")))
     assert table.read().count() == 0 and table.read().columns == raw.columns
+
+
+def test_upsert_compares_only_lines_whose_id_repeats(spark, tmp_path, monkeypatch):
+    latest, compared = KeyedTable.latest, []
+
+    def counted(table, rows, *within):
+        compared.append(rows.count())
+        return latest(table, rows, *within)
+
+    monkeypatch.setattr(KeyedTable, "latest", counted)
+    # Made-up lines: T1 lands twice on the first day and again on the second.
+    lines = [("T1", 1, 0), ("T1", 1, 1), ("T2", 1, 2), ("T3", 1, 3), ("T1", 2, 4), ("T4", 2, 5), (None, 2, 6)]
+    raw = spark.createDataFrame([(t, dt.datetime(2025, 1, day, 12), "f", n) for t, day, n in lines],
+                                "transaction_id string, received_at timestamp, file_name string, line_no bigint")
+    table = jobs.upsert_by_arrival_day(raw, Warehouse(spark, str(tmp_path)))
+    assert compared == [3, 2]  # all landed lines, then one line of T1 per day
+    monkeypatch.undo()
+    assert {(row.transaction_id, row.line_no) for row in table.read().collect()} == {("T1", 4), ("T2", 2), ("T3", 3), ("T4", 5)}
