@@ -78,7 +78,7 @@ def refresh_warehouse(spark: SparkSession, raw_transactions: DataFrame, raw_prod
     products = extract.validated_extract(raw_products, PRODUCTS_CONTRACT, policy)
     roster = extract.validated_extract(raw_households, HOUSEHOLDS_CONTRACT, policy)
     rows = {}
-    enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn),
+    enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn, in_place=True),
                                               cleaning.clean_products(products))
     rows["transactions_clean"], unmatched = _store_enriched(warehouse, enriched)
     baskets = rollups.basket_summary(warehouse.read("transactions_clean"))
