@@ -221,7 +221,7 @@ def refresh_star_schema(spark: SparkSession, raw_transactions: DataFrame,
     rows = {}
     # Three of the tables read the enriched lines, so these are computed and stored once.
     work = Warehouse(spark, new_work_path(spark, "star-lines"))
-    work.replace("enriched", enrichment.enrich_transactions(cleaning.clean_transactions(txn), dim))
+    work.replace("enriched", enrichment.enrich_transactions(cleaning.clean_transactions(txn, in_place=True), dim))
     enriched = work.read("enriched")
     rows["fact_transactions"] = warehouse.replace("fact_transactions",
                                                   enrichment.fact_transactions(enriched))
