@@ -91,7 +91,7 @@ def test_more_pairs_are_formed_by_more_tasks(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["household_erasure", "warehouse_refresh_resume", "table_stats", "warehouse_refresh",
-                                  "star_schema_refresh"])
+                                  "star_schema_refresh", "returns_by_store"])
 def test_lines_are_compared_only_when_their_id_repeats(spark, sf_small, monkeypatch, name):
     keep_first, compared = cleaning.keep_first, []
 
