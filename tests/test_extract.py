@@ -1,6 +1,8 @@
 """Extraction gates: schema errors before quality errors, inclusive limits, nulls
 counting as one key, and the quality report as rows."""
 
+import re
+
 import pytest
 
 from tillroll.errors import DataQualityError, SchemaValidationError
@@ -60,6 +62,12 @@ def test_null_keys_count_as_one_value(spark):
     assert dup["observed"] == pytest.approx(0.02) and not dup["passed"]
 
 
+def test_keys_are_counted_without_the_other_measures(spark):
+    plan = extract.quality_report(_df(spark, 20), HOUSEHOLDS_CONTRACT)._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"Aggregate\(keys=\[[^\]]+\], functions=\[([^\]]*)", plan)
+    assert carried and not any(carried)
+
+
 def test_typed_output_keeps_every_row_and_nulls_tokens(spark):
     df = _df(spark, 12).union(spark.createDataFrame([("H0", "NULL", "4", "#N/A")], SCHEMA))
     out = extract.validated_extract(df, HOUSEHOLDS_CONTRACT, QualityPolicy(max_null_pct=0.1,

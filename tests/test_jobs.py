@@ -10,10 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll import session
 from tillroll.errors import DataQualityError, SchemaValidationError
 from tillroll.functions.text import null_missing_values, strip_unicode
-from tillroll.plans import core, jobs
+from tillroll.operators import rollups
+from tillroll.plans import core, erasure, jobs
 from tillroll.plans.tables import Tables
+from tillroll.sinks import warehouse
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import TXN_ORDER
@@ -50,6 +53,36 @@ def test_refresh_stores_the_three_tables_and_is_repeatable(spark, sf_small):
     assert stats["baskets"]["columns"][:3] == ["basket_id", "household_id", "transaction_date"]
 
 
+def _largest_part(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_jobs_roll_lines_up_in_parts_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(warehouse, "ROWS_PER_FILE", 100)
+    basket_summary, replace, lines, parts = rollups.basket_summary, Warehouse.replace, [], []
+
+    def summary(enriched, *order):
+        lines.append(enriched)
+        return basket_summary(enriched, *order)
+
+    def measured(self, name, rows, *partition_by):
+        if name == "baskets" and len(lines) > len(parts):
+            parts.append(_largest_part(lines[-1].select("*")))
+        return replace(self, name, rows, *partition_by)
+
+    monkeypatch.setattr(rollups, "basket_summary", summary)
+    monkeypatch.setattr(Warehouse, "replace", measured)
+    t = Tables(spark, sf_small)
+    raw = (t.raw_transactions, t.raw_products, t.raw_households)
+    jobs.refresh_warehouse(spark, *raw, _wh(spark, "parts"))
+    jobs.refresh_warehouse_resumable(spark, *raw, _wh(spark, "parts"), _wh(spark, "parts-state"))
+    erasure.store_tables(t, _wh(spark, "parts-erasure"))
+    # Files are shared out by their size in bytes, so a part may have a few hundred lines more.
+    assert len(parts) == 3 and max(parts) < 1000 < t.raw_transactions.count() / 4
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_refresh_gates_fail_before_any_write(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "odd"))
     wh = _wh(spark, "gated")

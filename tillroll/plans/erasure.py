@@ -13,7 +13,7 @@ from tillroll.errors import LoadVerificationError
 from tillroll.functions.text import strip_unicode
 from tillroll.operators import cleaning, enrichment, households, rollups
 from tillroll.plans.tables import Tables
-from tillroll.session import join_dimension, new_work_path
+from tillroll.session import join_dimension, new_work_path, read_in_parts
 from tillroll.sinks.warehouse import Warehouse
 
 STORED_TABLES = ("transactions_clean", "baskets", "household_summary", "rejected_lines")
@@ -67,8 +67,9 @@ def store_tables(tables: Tables, warehouse: Warehouse, buckets: int = BUCKETS) -
     """Store enriched lines, baskets, household summaries and rejected lines, each from the one before."""
     # Lines move to their buckets before product attributes make them wider.
     clean = _by_bucket(cleaning.clean_transactions(tables.raw_transactions, in_place=True), buckets)
-    store_table(warehouse, "transactions_clean", enrichment.enrich_transactions(clean, tables.dim_products), buckets)
-    store_table(warehouse, "baskets", rollups.basket_summary(read_table(warehouse, "transactions_clean")), buckets)
+    lines = store_table(warehouse, "transactions_clean", enrichment.enrich_transactions(clean, tables.dim_products), buckets)
+    with read_in_parts(warehouse.spark, lines):
+        store_table(warehouse, "baskets", rollups.basket_summary(read_table(warehouse, "transactions_clean")), buckets)
     store_table(warehouse, "household_summary",
                 rollups.household_summary(read_table(warehouse, "baskets"), tables.clean_households), buckets)
     store_table(warehouse, "rejected_lines", cleaning.rejected_lines(tables.raw_transactions, in_place=True), buckets)

@@ -24,7 +24,7 @@ from tillroll.operators import cleaning, enrichment, households, rollups, sales
 from tillroll.operators.ranking import global_row_number
 from tillroll.plans.incremental import IncrementalRefresh
 from tillroll.plans.tables import Tables
-from tillroll.session import new_work_path, shared_dir
+from tillroll.session import new_work_path, read_in_parts, shared_dir
 from tillroll.sinks.keyed_table import KeyedTable
 from tillroll.sinks.warehouse import Warehouse, list_dirs
 from tillroll.sources import csv as csv_source
@@ -72,20 +72,22 @@ def refresh_warehouse(spark: SparkSession, raw_transactions: DataFrame, raw_prod
     Every gate runs before anything is written.  baskets are rolled up from
     the stored transactions_clean and household_summary from the stored
     baskets, so each stage is computed once and read back from storage.
+    Tasks read a bounded number of lines, however many there are.
     """
     run_id, started = uuid.uuid4().hex, time.time()
-    txn = extract.validated_extract(raw_transactions, TRANSACTIONS_CONTRACT, policy)
-    products = extract.validated_extract(raw_products, PRODUCTS_CONTRACT, policy)
-    roster = extract.validated_extract(raw_households, HOUSEHOLDS_CONTRACT, policy)
-    rows = {}
-    enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn, in_place=True),
-                                              cleaning.clean_products(products))
-    rows["transactions_clean"], unmatched = _store_enriched(warehouse, enriched)
-    baskets = rollups.basket_summary(warehouse.read("transactions_clean"))
-    rows["baskets"] = warehouse.replace("baskets", baskets)
-    summary = rollups.household_summary(warehouse.read("baskets"),
-                                        cleaning.clean_households(roster))
-    rows["household_summary"] = warehouse.replace("household_summary", summary)
+    with read_in_parts(spark, raw_transactions.count()):
+        txn = extract.validated_extract(raw_transactions, TRANSACTIONS_CONTRACT, policy)
+        products = extract.validated_extract(raw_products, PRODUCTS_CONTRACT, policy)
+        roster = extract.validated_extract(raw_households, HOUSEHOLDS_CONTRACT, policy)
+        rows = {}
+        enriched = enrichment.enrich_transactions(cleaning.clean_transactions(txn, in_place=True),
+                                                  cleaning.clean_products(products))
+        rows["transactions_clean"], unmatched = _store_enriched(warehouse, enriched)
+        baskets = rollups.basket_summary(warehouse.read("transactions_clean"))
+        rows["baskets"] = warehouse.replace("baskets", baskets)
+        summary = rollups.household_summary(warehouse.read("baskets"),
+                                            cleaning.clean_households(roster))
+        rows["household_summary"] = warehouse.replace("household_summary", summary)
     return RunSummary(run_id, "SUCCESS", time.time() - started, rows, unmatched)
 
 
@@ -185,7 +187,8 @@ def refresh_warehouse_resumable(spark: SparkSession, raw_transactions: DataFrame
     dp = stage("dim_products", lambda: cleaning.clean_products(p))
     ch = stage("clean_households", lambda: cleaning.clean_households(h))
     tc = stage("transactions_clean", lambda: enrichment.enrich_transactions(ct, dp))
-    b = stage("baskets", lambda: rollups.basket_summary(tc))
+    with read_in_parts(spark, tc.count()):
+        b = stage("baskets", lambda: rollups.basket_summary(tc))
     hs = stage("household_summary", lambda: rollups.household_summary(b, ch))
     rows = {name: warehouse.replace(name, df)
             for name, df in (("transactions_clean", tc), ("baskets", b),

@@ -21,6 +21,8 @@ from tillroll.errors import LoadVerificationError
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _VERSION = re.compile(r"^v=(\d+)$")
+# Files of bounded length can be shared out evenly among the tasks that read them.
+ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ class Warehouse:
         LoadVerificationError.
         """
         obs = Observation(f"write_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+                  .option("maxRecordsPerFile", ROWS_PER_FILE))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -1,8 +1,8 @@
 """Contract-checked extraction: required columns, strict casts and quality gates.
 
-All measurements for a dataset come from one aggregation pass; only that one
-aggregate row reaches the driver.  The report form returns the measurements as
-rows instead of raising.
+All measurements for a dataset are aggregated to one row, and only that row
+reaches the driver.  The report form returns the measurements as rows instead of
+raising.
 """
 
 from __future__ import annotations
@@ -73,10 +73,12 @@ def _measures(df: DataFrame, contract: DatasetContract) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in present]
     aggs += [F.count_if(failed).alias(f"bad__{c}") for c, (_, failed) in casts.items()]
+    measures = clean.agg(*aggs)
     if contract.key in clean.columns:
-        # The struct wrapper makes a null key count as one distinct value.
-        aggs.append(F.count_distinct(F.struct(F.col(contract.key))).alias("distinct_key"))
-    return clean.agg(*aggs)
+        # Counted apart: beside other measures, each distinct key would carry all of them.  Null is one key.
+        keys = clean.select(contract.key).distinct().agg(F.count(F.lit(1)).alias("distinct_key"))
+        measures = measures.crossJoin(keys)
+    return measures
 
 
 def quality_report(df: DataFrame, contract: DatasetContract,
